@@ -169,9 +169,7 @@ def refreshed_rates(current: DataFrame, updates: DataFrame) -> DataFrame:
             )
         )
     )
-    untouched = current.select("region", "fuel_surcharge").join(
-        bounded_broadcast(latest.select("region")), "region", "left_anti"
-    )
+    untouched = current.select("region", "fuel_surcharge").join(latest.select("region"), "region", "left_anti")
     return latest.unionByName(untouched)
 
 

@@ -117,25 +117,25 @@ def city_name_matches(raw_names: DataFrame, cities: DataFrame) -> DataFrame:
 
     An exact known name maps to itself.  Otherwise the name maps to the one
     known city with the same normal form, or to null when none or several
-    share it.  The Python normaliser only sees distinct names.
+    share it.  The Python normaliser only sees distinct names, and the known
+    cities are folded to one lookup row per normal form.
     """
     names = raw_names.select(F.col("raw_city")).where(F.col("raw_city").isNotNull()).distinct()
-    known = cities.select("city").distinct()
-    known_norm = (
-        known.withColumn("norm", normal_form_udf("city"))
+    by_norm = (
+        cities.select("city")
+        .distinct()
+        .withColumn("norm", normal_form_udf("city"))
         .groupBy("norm")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("city").alias("only_city"))
-        .where(F.col("n") == 1)
-        .select("norm", "only_city")
+        .agg(F.collect_set("city").alias("known_names"))
+    )
+    matched = names.withColumn("norm", normal_form_udf("raw_city")).join(
+        bounded_broadcast(by_norm), "norm", "left"
     )
-    exact = known.select(F.col("city").alias("raw_city"), F.col("city").alias("exact_city"))
-    matched = (
-        names.withColumn("norm", normal_form_udf("raw_city"))
-        .join(bounded_broadcast(known_norm), "norm", "left")
-        .join(bounded_broadcast(exact), "raw_city", "left")
-        .select("raw_city", F.coalesce("exact_city", "only_city").alias("city"))
+    city = (
+        F.when(F.array_contains(F.col("known_names"), F.col("raw_city")), F.col("raw_city"))
+        .when(F.size("known_names") == 1, F.col("known_names")[0])
     )
-    return matched.withColumn(
+    return matched.select("raw_city", city.alias("city")).withColumn(
         "changed", F.coalesce(F.col("city").isNotNull() & (F.col("city") != F.col("raw_city")), F.lit(False))
     )
 

@@ -24,13 +24,14 @@ def build_region_map(cities: DataFrame, region_members: DataFrame) -> DataFrame:
 
     The lists are folded to one row per listed name first, so a name listed
     twice never multiplies a city.  Listed names that are not known cities
-    drop out in the left join.
+    drop out in the left join.  Both sides are dimension-sized, so the join
+    strategy is left to the planner.
     """
     listed = region_members.groupBy("city").agg(
         F.max(F.col("region") == F.lit(WEST)).alias("in_west"),
         F.max(F.col("region") == F.lit(SOUTH)).alias("in_south"),
     )
-    return cities.join(bounded_broadcast(listed), "city", "left").select(
+    return cities.join(listed, "city", "left").select(
         "city_id",
         "city",
         F.when(F.col("in_west"), F.lit(WEST))
@@ -55,7 +56,7 @@ def region_list_problems(cities: DataFrame, region_members: DataFrame) -> DataFr
     per_name = region_members.groupBy("city").agg(
         F.array_sort(F.collect_set("region")).alias("regions")
     )
-    known = bounded_broadcast(cities.select("city").distinct()).withColumn("known", F.lit(True))
+    known = cities.select("city").distinct().withColumn("known", F.lit(True))
     flagged = per_name.join(known, "city", "left")
     overlap = flagged.where(F.size("regions") >= 2).select(
         "city", F.lit("overlap").alias("problem"), "regions"
@@ -149,7 +150,7 @@ def unknown_cities(shipments: DataFrame, cities: DataFrame) -> DataFrame:
     counted = roles.where(F.col("city").isNotNull()).groupBy("city", "role").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return counted.join(bounded_broadcast(cities.select("city").distinct()), "city", "left_anti")
+    return counted.join(cities.select("city").distinct(), "city", "left_anti")
 
 
 def region_flows(shipments: DataFrame, region_map: DataFrame) -> DataFrame:

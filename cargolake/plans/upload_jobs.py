@@ -3,32 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolake.operators import uploads
 from cargolake.plans.context import JobContext
 from cargolake.sources.catalog import replace_table_atomically
 
 
-def _classified(ctx: JobContext) -> DataFrame:
-    return uploads.classify_lines(ctx.table("shipment_uploads"))
+def ingest_upload_lines(ctx: JobContext, lines: DataFrame) -> DataFrame:
+    """Classify every upload line and write them once to the
+    ``upload_lines`` table, partitioned by outcome ('loaded' or
+    'quarantined').  Returns the table; readers select a partition."""
+    outcome = uploads.with_outcome(uploads.classify_lines(lines))
+    return ctx.write(outcome, "upload_lines", partition_by=["outcome"])
 
 
 def shipment_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load uploaded CSV lines into the typed ``shipment_uploads_loaded`` table
-    and their rejects into ``upload_quarantine``; return the loaded rows."""
+    """Load uploaded CSV lines into the typed ``upload_lines`` table (rejects
+    land in its quarantined partition) and return the loaded rows."""
     ctx = JobContext(spark, data_dir)
-    classified = _classified(ctx)
-    ctx.write(uploads.quarantined_lines(classified), "upload_quarantine")
-    loaded = ctx.write(uploads.loaded_rows(classified), "shipment_uploads_loaded")
-    return loaded.select(*uploads.LOADED_COLUMNS)
+    table = ingest_upload_lines(ctx, ctx.table("shipment_uploads"))
+    return table.where(F.col("outcome") == uploads.LOADED).select(*uploads.LOADED_COLUMNS)
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected upload lines with the first reason that applies, written with
-    their text to the ``upload_quarantine`` table."""
+    """Rejected upload lines with the first reason that applies; they are
+    kept with their text in the quarantined partition of ``upload_lines``."""
     ctx = JobContext(spark, data_dir)
-    written = ctx.write(uploads.quarantined_lines(_classified(ctx)), "upload_quarantine")
-    return written.select("line_id", "file_name", "line_no", "reason")
+    table = ingest_upload_lines(ctx, ctx.table("shipment_uploads"))
+    return table.where(F.col("outcome") == uploads.QUARANTINED).select("line_id", "file_name", "line_no", "reason")
 
 
 def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +54,13 @@ def upsert_uploads(spark: SparkSession, table: str, lines: DataFrame, root: str)
 
 def shipment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``shipment_history`` as the stored ``shipments_current`` table,
-    quarantine the bad upload lines, then merge the good ones by package_id."""
+    ingest the upload lines (quarantining the bad ones), then merge the loaded
+    lines into the stored table by package_id."""
     ctx = JobContext(spark, data_dir)
     name = f"{ctx.namespace}.shipments_current"
     root = f"{ctx.output_root}/versions"
     replace_table_atomically(ctx.table("shipment_history"), name, root)
-    lines = ctx.table("shipment_uploads")
-    ctx.write(uploads.quarantined_lines(uploads.classify_lines(lines)), "upload_quarantine")
-    return upsert_uploads(spark, name, lines, root)
+    table = ingest_upload_lines(ctx, ctx.table("shipment_uploads"))
+    loaded = table.where(F.col("outcome") == uploads.LOADED)
+    merged = uploads.merge_uploads(spark.table(name), loaded)
+    return replace_table_atomically(merged, name, root)
