@@ -84,11 +84,17 @@ def transit_times(events: DataFrame) -> DataFrame:
 
 
 def parcel_lanes(shipments: DataFrame) -> DataFrame:
-    """Distinct (package_id, origin_city, destination_city), both cities set."""
+    """Per parcel, the set of its distinct (origin_city, destination_city)
+    lanes with both cities set.
+
+    Grouping by package_id alone (rather than a distinct over all three
+    columns) leaves the result partitioned by package_id, so the join with
+    per-parcel scan facts needs no second shuffle.
+    """
     return (
         shipments.where(F.col("origin_city").isNotNull() & F.col("destination_city").isNotNull())
-        .select("package_id", "origin_city", "destination_city")
-        .distinct()
+        .groupBy("package_id")
+        .agg(F.collect_set(F.struct("origin_city", "destination_city")).alias("lanes"))
     )
 
 
@@ -97,7 +103,8 @@ def transit_time_by_lane(events: DataFrame, shipments: DataFrame) -> DataFrame:
     return (
         transit_times(events)
         .join(parcel_lanes(shipments), "package_id", "inner")
-        .groupBy("origin_city", "destination_city")
+        .select("transit_hours", F.explode("lanes").alias("lane"))
+        .groupBy(F.col("lane.origin_city").alias("origin_city"), F.col("lane.destination_city").alias("destination_city"))
         .agg(
             F.count(F.lit(1)).alias("parcels"),
             F.avg("transit_hours").alias("avg_transit_hours"),
@@ -194,11 +201,22 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 
 def status_mismatches(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """(package_id, recorded_status, scan_status) where the shipment table's
-    status differs from the latest scan's status (null recorded counts)."""
-    recorded = shipments.select("package_id", F.col("status").alias("recorded_status")).distinct()
+    status differs from the latest scan's status (null recorded counts).
+
+    Both sides are reduced to one row per parcel before the join, so the
+    shuffle on package_id happens once per side.
+    """
+    recorded = shipments.groupBy("package_id").agg(
+        F.collect_set("status").alias("statuses"), F.max(F.col("status").isNull()).alias("has_null")
+    )
     latest = latest_scans(events).select("package_id", F.col("status").alias("scan_status"))
-    return recorded.join(latest, "package_id", "inner").where(
-        ~F.col("recorded_status").eqNullSafe(F.col("scan_status"))
+    per_parcel = recorded.join(latest, "package_id", "inner")
+    values = F.when(
+        F.col("has_null"), F.concat(F.col("statuses"), F.array(F.lit(None).cast("string")))
+    ).otherwise(F.col("statuses"))
+    return (
+        per_parcel.select("package_id", F.explode(values).alias("recorded_status"), "scan_status")
+        .where(~F.col("recorded_status").eqNullSafe(F.col("scan_status")))
     )
 
 
@@ -267,9 +285,14 @@ def weekly_delay_share_by_origin(events: DataFrame, shipments: DataFrame) -> Dat
         F.min("event_time").alias("first_event_at"),
         F.max(F.col("status") == F.lit(DELAYED)).alias("was_delayed"),
     )
-    origins = shipments.where(F.col("origin_city").isNotNull()).select("package_id", "origin_city").distinct()
+    origins = (
+        shipments.where(F.col("origin_city").isNotNull())
+        .groupBy("package_id")
+        .agg(F.collect_set("origin_city").alias("origins"))
+    )
     return (
         per_parcel.join(origins, "package_id", "inner")
+        .select("first_event_at", "was_delayed", F.explode("origins").alias("origin_city"))
         .groupBy(week_start("first_event_at").alias("week_start"), "origin_city")
         .agg(F.count(F.lit(1)).alias("parcels"), F.count_if("was_delayed").alias("delayed_parcels"))
         .withColumn("delay_share", F.col("delayed_parcels") / F.col("parcels"))
@@ -288,6 +311,74 @@ def approx_distinct_parcels_by_city(events: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Per delivered parcel, its first delivery scan: (package_id,
+    delivered_at, delivery_city, event_id)."""
+    return (
+        events.where(F.col("status") == F.lit(DELIVERED))
+        .groupBy("package_id")
+        .agg(F.min(F.struct("event_time", "event_id", "received_at", "city")).alias("d"))
+        .select(
+            "package_id",
+            F.col("d.event_time").alias("delivered_at"),
+            F.col("d.city").alias("delivery_city"),
+            F.col("d.event_id").alias("event_id"),
+        )
+    )
+
+
+def delivery_city_mismatch(events: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Delivered parcels whose first delivery scan happened somewhere other
+    than a destination the shipment table records for them.
+
+    One row per (package_id, destination_city) with a non-null destination
+    that differs from the delivery scan's city (a delivery scan without a
+    city always differs).  Both sides are reduced per parcel before the join.
+    """
+    destinations = (
+        shipments.where(F.col("destination_city").isNotNull())
+        .groupBy("package_id")
+        .agg(F.collect_set("destination_city").alias("destinations"))
+    )
+    return (
+        first_deliveries(events)
+        .join(destinations, "package_id", "inner")
+        .select(
+            "package_id",
+            F.explode("destinations").alias("destination_city"),
+            "delivery_city",
+            "delivered_at",
+        )
+        .where(~F.col("delivery_city").eqNullSafe(F.col("destination_city")))
+    )
+
+
+def scanner_daily_activity(events: DataFrame) -> DataFrame:
+    """Per UTC scan date and scanner: distinct scans and distinct parcels.
+
+    Each scan counts once, with the scanner of its first delivered copy;
+    scans without a scanner id form their own group.
+    """
+    return (
+        distinct_scans_with_scanner(events)
+        .groupBy(F.to_date("event_time").alias("event_date"), "scanner_id")
+        .agg(F.count(F.lit(1)).alias("scans"), F.count_distinct("package_id").alias("parcels"))
+    )
+
+
+def distinct_scans_with_scanner(events: DataFrame) -> DataFrame:
+    """One row per event_id with the package, time and scanner of its first
+    delivered copy."""
+    return events.groupBy("event_id").agg(
+        F.min(F.struct("received_at", "package_id", "event_time", "scanner_id")).alias("s")
+    ).select(
+        "event_id",
+        F.col("s.package_id").alias("package_id"),
+        F.col("s.event_time").alias("event_time"),
+        F.col("s.scanner_id").alias("scanner_id"),
+    )
+
+
 PARCEL_CURRENT_STATUS_SQL = """
 SELECT package_id, s.status AS status, s.city AS city, s.t AS event_time, s.id AS event_id
 FROM (SELECT package_id, max({'t': event_time, 'id': event_id, 'r': -epoch_us(received_at), 'status': status, 'city': city}) AS s
@@ -420,3 +511,24 @@ SELECT CAST(date_trunc('week', first_event_at AT TIME ZONE 'UTC') AS DATE) AS we
        (count(*) FILTER (WHERE was_delayed))::DOUBLE / count(*) AS delay_share
 FROM p JOIN o USING (package_id) GROUP BY 1, 2
 """
+
+DELIVERY_CITY_MISMATCH_SQL = """
+WITH d AS (
+  SELECT package_id, min({'t': event_time, 'id': event_id, 'r': received_at, 'city': city}) AS v
+  FROM parcel_events WHERE status = 'Delivered' GROUP BY package_id
+),
+dest AS (SELECT DISTINCT package_id, destination_city FROM shipment_history WHERE destination_city IS NOT NULL)
+SELECT d.package_id, dest.destination_city, d.v.city AS delivery_city, d.v.t AS delivered_at
+FROM d JOIN dest USING (package_id)
+WHERE d.v.city IS DISTINCT FROM dest.destination_city
+"""
+
+SCANNER_DAILY_ACTIVITY_SQL = """
+WITH s AS (
+  SELECT event_id, arg_min({'p': package_id, 't': event_time, 'scanner': scanner_id}, received_at) AS v
+  FROM parcel_events GROUP BY event_id
+)
+SELECT CAST(v.t AT TIME ZONE 'UTC' AS DATE) AS event_date, v.scanner AS scanner_id,
+       count(*) AS scans, count(DISTINCT v.p) AS parcels
+FROM s GROUP BY 1, 2
+"""

@@ -16,6 +16,13 @@ from cargolake.operators.joins import bounded_broadcast
 INVOICE_COLUMNS = ["package_id", "region", "base_rate", "fuel_surcharge", "total_invoice"]
 
 
+def rate_table(spark, rows: list[tuple[str, float]]) -> DataFrame:
+    """A surcharge table (region, fuel_surcharge) from literal rows."""
+    from cargolake.schemas import FUEL_INDEX
+
+    return spark.createDataFrame(rows, FUEL_INDEX)
+
+
 def invoice_lines(shipments: DataFrame, rates: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """One line per (shipment row, rate row) pair with equal region.
 

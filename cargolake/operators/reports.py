@@ -164,6 +164,12 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
+def cluster_smoke_check(spark, start: int = 1, end: int = 10) -> int:
+    """Run a tiny distributed job (count of ``range(start, end)``) and return
+    its result, to confirm that executors accept and finish work."""
+    return spark.range(start, end).count()
+
+
 DELAYED_BY_ORIGIN_SQL = """
 SELECT origin_city, count(*) AS volume, avg(shipping_cost) AS avg_cost
 FROM shipment_history WHERE status = 'Delayed'

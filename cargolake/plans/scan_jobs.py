@@ -78,6 +78,17 @@ def weekly_delay_share_by_origin(spark: SparkSession, data_dir: str) -> DataFram
     return events.weekly_delay_share_by_origin(ctx.table("parcel_events"), ctx.table("shipment_history"))
 
 
+def delivery_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered parcels whose delivery scan city is not their recorded destination."""
+    ctx = JobContext(spark, data_dir)
+    return events.delivery_city_mismatch(ctx.table("parcel_events"), ctx.table("shipment_history"))
+
+
+def scanner_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct scans and parcels per scanner and scan date."""
+    return events.scanner_daily_activity(JobContext(spark, data_dir).table("parcel_events"))
+
+
 def approx_distinct_parcels_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct parcels and exact scans per scan city."""
     return events.approx_distinct_parcels_by_city(JobContext(spark, data_dir).table("parcel_events"))

@@ -68,3 +68,16 @@ def read_shipment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_shipment_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHIPMENT_HISTORY).parquet(path)
+
+
+def ingest_shipment_csv(spark: SparkSession, path: str, table: str, location: str | None = None) -> DataFrame:
+    """Load shipment CSV files into catalog table ``table`` with the declared
+    schema (creating its namespace if needed) and return the table.
+
+    The read fails fast on a header whose names or order differ from the
+    schema and on a value that does not parse; writing every column forces
+    every value to be parsed, so no bad row slips through unread.
+    """
+    from cargolake.sources.catalog import save_table
+
+    return save_table(read_shipment_csv(spark, path), table, location=location)
