@@ -50,20 +50,27 @@ def city_lookup(region_map: DataFrame) -> DataFrame:
     return region_map.select("city", "region").distinct()
 
 
-def region_list_problems(cities: DataFrame, region_members: DataFrame) -> DataFrame:
+def region_list_problems(cities: DataFrame, region_members: DataFrame, strict: bool = False) -> DataFrame:
     """(city, problem, regions) for names listed under several regions
-    ('overlap') and listed names that are not known cities ('extra')."""
+    ('overlap') and listed names that are not known cities ('extra').
+
+    In strict mode the job stops at the first problem, naming the city.
+    """
     per_name = region_members.groupBy("city").agg(
         F.array_sort(F.collect_set("region")).alias("regions")
     )
     known = cities.select("city").distinct().withColumn("known", F.lit(True))
     flagged = per_name.join(known, "city", "left")
-    overlap = flagged.where(F.size("regions") >= 2).select(
-        "city", F.lit("overlap").alias("problem"), "regions"
-    )
-    extra = flagged.where(F.col("known").isNull()).select(
-        "city", F.lit("extra").alias("problem"), "regions"
-    )
+    is_overlap = F.size("regions") >= 2
+    is_extra = F.col("known").isNull()
+    if strict:
+        flagged = fail_when(
+            flagged,
+            is_overlap | is_extra,
+            F.concat(F.lit("region lists name a city that is listed twice or unknown: "), F.col("city")),
+        )
+    overlap = flagged.where(is_overlap).select("city", F.lit("overlap").alias("problem"), "regions")
+    extra = flagged.where(is_extra).select("city", F.lit("extra").alias("problem"), "regions")
     return overlap.unionByName(extra)
 
 
@@ -72,19 +79,12 @@ def fail_when(df: DataFrame, condition: Column, message: Column) -> DataFrame:
 
     The check sits in a filter, so it runs whenever the rows are produced,
     including under ``count()``; a check in a projection could be pruned away.
+    The optimizer may move the filter below other filters, so ``condition``
+    must identify the offending rows on its own.
     """
     return df.where(F.when(condition, F.raise_error(message)).isNull())
 
 
-def strict_region_lists(problems: DataFrame) -> DataFrame:
-    """``problems`` that raises on its first row (strict validation)."""
-    return fail_when(
-        problems,
-        F.lit(True),
-        F.concat(F.lit("region list problem: "), F.col("problem"), F.lit(" for city "), F.col("city")),
-    )
-
-
 def assign_regions(
     shipments: DataFrame, region_map: DataFrame, strict: bool = False
 ) -> DataFrame:

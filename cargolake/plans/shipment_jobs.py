@@ -101,8 +101,7 @@ def region_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_map_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Cities listed under several regions and listed names that are not known."""
     ctx = JobContext(spark, data_dir)
-    problems = regions.region_list_problems(ctx.table("cities"), ctx.table("region_members"))
-    return regions.strict_region_lists(problems) if strict else problems
+    return regions.region_list_problems(ctx.table("cities"), ctx.table("region_members"), strict=strict)
 
 
 def region_assignment(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

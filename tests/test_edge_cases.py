@@ -85,7 +85,9 @@ def test_region_map_precedence_and_strict_assignment(spark):
     problems = {(r.city, r.problem) for r in regions.region_list_problems(cities, members).collect()}
     assert problems == {("Paris", "overlap"), ("Atlantis", "extra")}
     with pytest.raises(Exception, match="Paris|Atlantis"):
-        regions.strict_region_lists(regions.region_list_problems(cities, members)).count()
+        regions.region_list_problems(cities, members, strict=True).count()
+    clean = spark.createDataFrame([("EU_SOUTH", "Rome")], REGION_MEMBERS)
+    assert regions.region_list_problems(cities, clean, strict=True).count() == 0
 
     ships = spark.createDataFrame(
         [("PKG-1", "Rome", "paris", "EU_WEST", "Delayed", 1.0, 1.0),
@@ -97,6 +99,8 @@ def test_region_map_precedence_and_strict_assignment(spark):
     assert assigned == {"PKG-1": (None, False), "PKG-2": ("EU_NORTH", True), "PKG-3": (None, False)}
     with pytest.raises(Exception, match="paris"):
         regions.assign_regions(ships, region_map, strict=True).count()
+    known_only = ships.where("destination_city IS NULL OR destination_city = 'Oslo'")
+    assert regions.assign_regions(known_only, region_map, strict=True).count() == 2
 
 
 def test_set_helpers(spark):
