@@ -70,12 +70,21 @@ def start_event_ingest(
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_copies(batch)
-        existing = read_log(spark, events_table)
-        if existing is not None:
-            seen = existing.where(F.col(BATCH_COLUMN) != F.lit(int(batch_id))).select("event_date", "event_id")
-            fresh = fresh.join(seen, ["event_date", "event_id"], "left_anti")
-        write_batch(fresh, events_table, batch_id, partition_by=["event_date"])
+        firsts = _first_copies(batch).persist()
+        try:
+            fresh = firsts
+            existing = read_log(spark, events_table)
+            if existing is not None:
+                # The scan dates of one micro-batch are a short list; naming
+                # them prunes the table scan to those date partitions.
+                dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
+                seen = existing.where(
+                    F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) != F.lit(int(batch_id)))
+                ).select("event_date", "event_id")
+                fresh = firsts.join(seen, ["event_date", "event_id"], "left_anti")
+            write_batch(fresh, events_table, batch_id, partition_by=["event_date"])
+        finally:
+            firsts.unpersist()
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     return _start(feed.writeStream.foreachBatch(ingest), checkpoint, available_now)
