@@ -57,6 +57,18 @@ def test_cyclic_table(spark):
     assert totals == {"EU_NORTH": 11523, "EU_SOUTH": 11497, "EU_WEST": 11480}
 
 
+def test_invoice_totals_on_the_cyclic_table(spark):
+    from cargolake.operators import pricing
+
+    table = synth.cyclic_shipments(spark, ["EU_NORTH", "EU_SOUTH", "EU_WEST"])
+    rates = pricing.rate_table(spark, [("EU_NORTH", 5.50), ("EU_SOUTH", 4.20), ("EU_WEST", 6.10)])
+    lines = pricing.invoice_lines(table, rates)
+    got = {r.region: r for r in pricing.invoice_totals(lines, "region", "shipments").collect()}
+    assert got["EU_NORTH"].shipments == 334 and got["EU_NORTH"].surcharge_total == pytest.approx(1837.0)
+    assert got["EU_SOUTH"].invoice_total == pytest.approx(12895.6)
+    assert got["EU_WEST"].base_total == pytest.approx(11480) and got["EU_WEST"].invoice_total == pytest.approx(13511.3)
+
+
 # Made-up rows for the test: commas, quotes, line breaks, trailing spaces,
 # non-ASCII letters and nulls, which the CSV dialect must carry unchanged.
 AWKWARD = [
