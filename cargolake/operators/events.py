@@ -221,16 +221,18 @@ def status_mismatches(events: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def events_without_shipment(events: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Scanned parcels with no shipment row: distinct scans and first scan."""
-    orphans = events.select("package_id", "event_id", "event_time").join(
-        shipments.select("package_id").distinct(), "package_id", "left_anti"
-    )
-    return (
-        orphans.groupBy("package_id", "event_id")
+    """Scanned parcels with no shipment row: distinct scans and first scan.
+
+    Scans are reduced to one row per parcel first (copies collapse map-side),
+    so the anti join compares one row per parcel on each side.
+    """
+    per_parcel = (
+        events.groupBy("package_id", "event_id")
         .agg(F.min("event_time").alias("event_time"))
         .groupBy("package_id")
         .agg(F.count(F.lit(1)).alias("scans"), F.min("event_time").alias("first_event_at"))
     )
+    return per_parcel.join(shipments.select("package_id").distinct(), "package_id", "left_anti")
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
