@@ -61,15 +61,16 @@ QUALITY_CHECKS = [
 def quality_report(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
     """(check, failing_rows) for the eleven named checks, all always present.
 
-    Row-level checks run in one scan with two broadcast lookups of the city
-    mapping; the two duplicate checks come from one grouping of identical rows.
+    One scan: identical rows are grouped first (partial aggregation keeps
+    copies map-side), every row check is evaluated once per distinct row and
+    weighted by its number of copies, and the two duplicate checks come from
+    the same grouping re-keyed by package_id.
     """
+    versions = row_versions(shipments.select(*SHIPMENT_COLUMNS))
     lookup = bounded_broadcast(city_lookup(region_map))
     origin = lookup.select(F.col("city").alias("origin_city"), F.lit(True).alias("origin_known"))
     dest = lookup.select(F.col("city").alias("destination_city"), F.col("region").alias("dest_region"))
-    rows = shipments.select(*SHIPMENT_COLUMNS).join(origin, "origin_city", "left").join(
-        dest, "destination_city", "left"
-    )
+    rows = versions.join(origin, "origin_city", "left").join(dest, "destination_city", "left")
     o, d = F.col("origin_city"), F.col("destination_city")
     unknown = (o.isNotNull() & F.col("origin_known").isNull()) | (d.isNotNull() & F.col("dest_region").isNull())
     checks = {
@@ -85,18 +86,16 @@ def quality_report(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
         & F.col("dest_region").isNotNull()
         & (F.col("region") != F.col("dest_region")),
     }
-    row_counts = rows.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in checks.items()])
-
-    per_id = (
-        row_versions(shipments.select(*SHIPMENT_COLUMNS))
-        .groupBy("package_id")
-        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    row_counts = rows.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("n"))), F.lit(0)).alias(k)
+            for k, c in checks.items()
+        ]
     )
+    per_id = versions.groupBy("package_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     dup_counts = per_id.agg(
-        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).cast("long").alias("repeated_row"),
-        F.coalesce(F.sum(F.when(F.col("versions") >= 2, F.col("rows"))), F.lit(0)).cast("long").alias(
-            "conflicting_id"
-        ),
+        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).alias("repeated_row"),
+        F.coalesce(F.sum(F.when(F.col("versions") >= 2, F.col("rows"))), F.lit(0)).alias("conflicting_id"),
     )
 
     def unpivot(df: DataFrame, names: list[str]) -> DataFrame:
