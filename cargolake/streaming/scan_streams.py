@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cargolake.functions.columns import DELAYED
 from cargolake.schemas import PARCEL_EVENTS
 from cargolake.session import apply_runtime_defaults
-from cargolake.streaming.sinks import BATCH_COLUMN, read_log, write_batch
+from cargolake.streaming.sinks import BATCH_COLUMN, maybe_compact, read_folded, read_log, write_batch
 
 EVENT_COLUMNS = [f.name for f in PARCEL_EVENTS.fields]
 
@@ -23,6 +23,9 @@ EVENT_COLUMNS = [f.name for f in PARCEL_EVENTS.fields]
 # spills to local disk and checkpoints incrementally, instead of the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Fold a merge-on-read log into a snapshot after every this many batches.
+COMPACT_EVERY = 20
+
 
 def read_scan_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The scan feed as a stream, schema declared (never inferred)."""
@@ -103,6 +106,12 @@ def _status_key():
     return F.struct("event_time", "event_id", "first_copy", "status", "city")
 
 
+def _fold_status(rows: DataFrame) -> DataFrame:
+    """One row per parcel: its latest scan (idempotent)."""
+    latest = rows.groupBy("package_id").agg(F.max(_status_key()).alias("s"))
+    return latest.select("package_id", "s.*")
+
+
 def start_status_stream(
     spark: SparkSession,
     feed_folder: str,
@@ -110,6 +119,7 @@ def start_status_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain the current status per parcel from the feed.
 
@@ -121,8 +131,8 @@ def start_status_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("first_copy", -F.unix_micros("received_at"))
-        latest = keyed.groupBy("package_id").agg(F.max(_status_key()).alias("s"))
-        write_batch(latest.select("package_id", "s.*"), status_log, batch_id)
+        write_batch(_fold_status(keyed), status_log, batch_id)
+        maybe_compact(spark, status_log, batch_id, _fold_status, compact_every)
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     return _start(feed.writeStream.foreachBatch(upsert), checkpoint, available_now)
@@ -130,26 +140,32 @@ def start_status_stream(
 
 def current_status(spark: SparkSession, status_log: str) -> DataFrame:
     """Fold the status log into one row per parcel (its latest scan)."""
-    log = spark.read.parquet(status_log)
-    folded = log.groupBy("package_id").agg(F.max(_status_key()).alias("s"))
-    return folded.select(
-        "package_id",
-        F.col("s.status").alias("status"),
-        F.col("s.city").alias("city"),
-        F.col("s.event_time").alias("event_time"),
-        F.col("s.event_id").alias("event_id"),
-    )
+    folded = read_folded(spark, status_log, _fold_status)
+    return folded.select("package_id", "status", "city", "event_time", "event_id")
+
+
+def _latest_values(keys: list[str], values: list[str]):
+    """Fold for update-mode logs: the value written last for each key."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        folded = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
+        )
+        return folded.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], BATCH_COLUMN)
+
+    return fold
+
 
+def _append_updates(path: str, fold, every: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+        maybe_compact(batch.sparkSession, path, batch_id, fold, every)
 
-def _latest_values_log(batch: DataFrame, batch_id: int, path: str) -> None:
-    write_batch(batch, path, batch_id)
+    return write
 
 
-def _fold_latest(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Latest written value of each key in an update-mode log."""
-    log = spark.read.parquet(path)
-    folded = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
-    return folded.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+HOURLY_KEYS, HOURLY_VALUES = ["window_start", "city"], ["scans", "delayed"]
+DELAYED_KEYS, DELAYED_VALUES = ["city"], ["delayed", "last_delayed_at"]
 
 
 def start_hourly_city_scans(
@@ -175,13 +191,14 @@ def start_hourly_city_scans(
         .select(F.col("w.start").alias("window_start"), "city", "scans", "delayed")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: _latest_values_log(df, bid, results_log)
+        _append_updates(results_log, _latest_values(HOURLY_KEYS, HOURLY_VALUES), COMPACT_EVERY)
     )
     return _start(writer, checkpoint, available_now)
 
 
 def hourly_city_scans(spark: SparkSession, results_log: str) -> DataFrame:
-    return _fold_latest(spark, results_log, ["window_start", "city"], ["scans", "delayed"])
+    """Current hourly counts folded from the update log."""
+    return read_folded(spark, results_log, _latest_values(HOURLY_KEYS, HOURLY_VALUES)).drop(BATCH_COLUMN)
 
 
 def start_delayed_scans_by_city(
@@ -202,13 +219,14 @@ def start_delayed_scans_by_city(
         .agg(F.count(F.lit(1)).alias("delayed"), F.max("event_time").alias("last_delayed_at"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: _latest_values_log(df, bid, results_log)
+        _append_updates(results_log, _latest_values(DELAYED_KEYS, DELAYED_VALUES), COMPACT_EVERY)
     )
     return _start(writer, checkpoint, available_now)
 
 
 def delayed_scans_by_city(spark: SparkSession, results_log: str) -> DataFrame:
-    return _fold_latest(spark, results_log, ["city"], ["delayed", "last_delayed_at"])
+    """Current running counts folded from the update log."""
+    return read_folded(spark, results_log, _latest_values(DELAYED_KEYS, DELAYED_VALUES)).drop(BATCH_COLUMN)
 
 
 def start_watermarked_city_scans(

@@ -77,6 +77,18 @@ def test_status_stream_ignores_late_old_scans(spark, run_dir):
     assert got == {"P1": ("Delivered", "C", 4), "P2": ("Delayed", None, 6)}
 
 
+def test_status_snapshots_give_the_same_answer(spark, run_dir):
+    log, ckpt = os.path.join(run_dir, "status"), os.path.join(run_dir, "ckpt")
+    for i, rows in enumerate(FEED):
+        _write_feed_file(spark, os.path.join(run_dir, "feed"), i, rows)
+    scan_streams.start_status_stream(
+        spark, _feed_glob(run_dir), log, ckpt, max_files_per_trigger=1, compact_every=1
+    ).awaitTermination()
+    assert os.path.isdir(log + "__snapshots")
+    got = {r.package_id: (r.status, r.city, r.event_id) for r in scan_streams.current_status(spark, log).collect()}
+    assert got == {"P1": ("Delivered", "C", 4), "P2": ("Delayed", None, 6)}
+
+
 def test_running_counts_count_copies_once(spark, run_dir):
     for i, rows in enumerate(FEED):
         _write_feed_file(spark, os.path.join(run_dir, "feed"), i, rows)
