@@ -313,6 +313,36 @@ def approx_distinct_parcels_by_city(events: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+def lane_weekly_delay_trend(events: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Weekly delay share per lane and its change from the lane's previous
+    week with parcels.
+
+    A parcel counts in the ISO week (Monday, UTC) of its first scan, once per
+    distinct lane of its shipment rows (both cities set); it is delayed when
+    any scan's status is exactly 'Delayed'.  The window runs over the weekly
+    counts, a few dozen rows per lane.
+    """
+    per_parcel = events.groupBy("package_id").agg(
+        F.min("event_time").alias("first_event_at"),
+        F.max(F.col("status") == F.lit(DELAYED)).alias("was_delayed"),
+    )
+    weekly = (
+        per_parcel.join(parcel_lanes(shipments), "package_id", "inner")
+        .select("first_event_at", "was_delayed", F.explode("lanes").alias("lane"))
+        .groupBy(
+            F.col("lane.origin_city").alias("origin_city"),
+            F.col("lane.destination_city").alias("destination_city"),
+            week_start("first_event_at").alias("week_start"),
+        )
+        .agg(F.count(F.lit(1)).alias("parcels"), F.count_if("was_delayed").alias("delayed_parcels"))
+        .withColumn("delay_share", F.col("delayed_parcels") / F.col("parcels"))
+    )
+    lane = Window.partitionBy("origin_city", "destination_city").orderBy("week_start")
+    return weekly.withColumn("previous_share", F.lag("delay_share").over(lane)).withColumn(
+        "change", F.col("delay_share") - F.col("previous_share")
+    )
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Per delivered parcel, its first delivery scan: (package_id,
     delivered_at, delivery_city, event_id)."""
@@ -534,3 +564,21 @@ SELECT CAST(v.t AT TIME ZONE 'UTC' AS DATE) AS event_date, v.scanner AS scanner_
        count(*) AS scans, count(DISTINCT v.p) AS parcels
 FROM s GROUP BY 1, 2
 """
+
+LANE_WEEKLY_DELAY_TREND_SQL = """
+WITH p AS (
+  SELECT package_id, min(event_time) AS first_event_at, bool_or(status = 'Delayed') AS was_delayed
+  FROM parcel_events GROUP BY package_id
+),
+l AS (SELECT DISTINCT package_id, origin_city, destination_city FROM shipment_history
+      WHERE origin_city IS NOT NULL AND destination_city IS NOT NULL),
+w AS (
+  SELECT origin_city, destination_city, CAST(date_trunc('week', first_event_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         count(*) AS parcels, count(*) FILTER (WHERE was_delayed) AS delayed_parcels,
+         (count(*) FILTER (WHERE was_delayed))::DOUBLE / count(*) AS delay_share
+  FROM p JOIN l USING (package_id) GROUP BY 1, 2, 3
+)
+SELECT *, lag(delay_share) OVER (PARTITION BY origin_city, destination_city ORDER BY week_start) AS previous_share,
+       delay_share - lag(delay_share) OVER (PARTITION BY origin_city, destination_city ORDER BY week_start) AS change
+FROM w
+"""

@@ -78,6 +78,12 @@ def weekly_delay_share_by_origin(spark: SparkSession, data_dir: str) -> DataFram
     return events.weekly_delay_share_by_origin(ctx.table("parcel_events"), ctx.table("shipment_history"))
 
 
+def lane_weekly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly delay share per lane with the change from the previous week."""
+    ctx = JobContext(spark, data_dir)
+    return events.lane_weekly_delay_trend(ctx.table("parcel_events"), ctx.table("shipment_history"))
+
+
 def delivery_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered parcels whose delivery scan city is not their recorded destination."""
     ctx = JobContext(spark, data_dir)
