@@ -41,14 +41,14 @@ def package_ids(row: Column) -> Column:
 
 
 def indexed_cities(region_map: DataFrame) -> DataFrame:
-    """Known cities numbered 0..m-1 in city_id order, with their regions.
+    """Distinct known city names numbered 0..m-1 in name order, with their
+    regions (a name's region does not depend on which city row carries it).
 
     The numbering window runs on the city dimension only (one row per known
-    city), never on shipment rows.
+    name), never on shipment rows.
     """
-    return region_map.select(
-        (F.row_number().over(Window.orderBy("city_id")) - 1).alias("city_idx"), "city", "region"
-    )
+    names = region_map.select("city", "region").distinct()
+    return names.select((F.row_number().over(Window.orderBy("city")) - 1).alias("city_idx"), "city", "region")
 
 
 def generate_shipments(
@@ -56,8 +56,8 @@ def generate_shipments(
 ) -> DataFrame:
     """``n`` shipment rows (package numbers 1..n) with the seven columns.
 
-    Origin is uniform over the known cities; destination is uniform over the
-    others (an index shift by 1..m-1, so it never equals the origin); the
+    Origin is uniform over the known city names; destination is uniform over
+    the others (an index shift by 1..m-1, so it never equals the origin); the
     region is the destination's.  Status is one of three, weight is uniform on
     0.25..75.00 kg in 0.01 steps and cost is the tariff with a uniform 0..120
     variable part, rounded half up to cents.
