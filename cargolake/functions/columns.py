@@ -1,4 +1,4 @@
-"""Small column helpers for exact matching and time arithmetic."""
+"""Status values and time arithmetic shared by the operators."""
 
 from __future__ import annotations
 
@@ -20,16 +20,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def equals_exactly(c: str | Column, value: str) -> Column:
-    """True only when ``c`` equals ``value`` byte for byte; null gives false."""
-    return F.coalesce(col(c) == F.lit(value), F.lit(False))
-
-
-def count_where(condition: Column) -> Column:
-    """Number of rows for which ``condition`` is true (null counts as false)."""
-    return F.count_if(F.coalesce(condition, F.lit(False)))
-
-
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in fractional hours, exact to the microsecond."""
     return (F.unix_micros(col(end)) - F.unix_micros(col(start))) / F.lit(float(MICROS_PER_HOUR))

@@ -85,8 +85,3 @@ def stratified_sample(
     if null_fraction is not None:
         frac = F.when(F.col("region").isNull(), F.lit(null_fraction)).otherwise(frac)
     return df.where(uniform_unit(seed, row_key) < frac)
-
-
-APPROX_COST_QUANTILES_COUNTS_SQL = """
-SELECT region, count(*) AS parcels FROM shipment_history WHERE shipping_cost IS NOT NULL GROUP BY region
-"""

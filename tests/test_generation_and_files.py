@@ -103,3 +103,19 @@ def test_csv_read_rejects_swapped_header(spark, scratch_dir):
         fh.write("PKG-1,A,B,EU_WEST,Delayed,10.0,1.0\n")
     with pytest.raises(Exception):
         files.read_shipment_csv(spark, path).collect()
+
+
+def test_csv_ingest_into_catalog_table(spark, scratch_dir):
+    df = spark.createDataFrame(AWKWARD, SHIPMENT_HISTORY)
+    written = files.export_shipments(df, os.path.join(scratch_dir, "ingest-src"), "csv")
+    table = files.ingest_shipment_csv(
+        spark, written["csv"], "landing.shipments_csv", location=os.path.join(scratch_dir, "landing-table")
+    )
+    assert sorted(map(tuple, table.collect()), key=repr) == sorted(AWKWARD, key=repr)
+    assert spark.catalog.tableExists("landing.shipments_csv")
+
+
+def test_cluster_smoke_check(spark):
+    from cargolake.operators.reports import cluster_smoke_check
+
+    assert cluster_smoke_check(spark) == 9
