@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolake.functions.columns import DELAYED
 from cargolake.operators.joins import bounded_broadcast
 
 # Region labels, in lookup precedence: a city listed under WEST wins over SOUTH,
@@ -167,7 +168,7 @@ def region_flows(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
         .groupBy("origin_region", "destination_region")
         .agg(
             F.count(F.lit(1)).alias("parcels"),
-            F.count_if(F.col("status") == F.lit("Delayed")).alias("delayed"),
+            F.count_if(F.col("status") == F.lit(DELAYED)).alias("delayed"),
         )
     )
 

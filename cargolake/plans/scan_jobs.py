@@ -9,11 +9,39 @@ from cargolake.plans.context import JobContext
 
 
 def parcel_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest scan per parcel by event time, written as the status table."""
+    """Latest scan per parcel by event time over the whole feed, written as
+    the ``parcel_current_status`` table (a full rebuild; see
+    :func:`upsert_current_status` for incremental loads)."""
     ctx = JobContext(spark, data_dir)
     return ctx.write(events.latest_scans(ctx.table("parcel_events")), "parcel_current_status")
 
 
+def upsert_current_status(spark: SparkSession, table: str, new_scans: DataFrame, root: str) -> DataFrame:
+    """Upsert a batch of scans into the current-status table ``table`` by
+    package_id: a parcel's row changes only when the batch holds a later scan
+    (by event_time, then event_id), so late old scans never overwrite newer
+    ones and loading the same batch twice changes nothing.  The merged
+    version is published in one catalog step (see
+    :func:`cargolake.sources.catalog.replace_table_atomically`)."""
+    from pyspark.sql import functions as F
+
+    from cargolake.sources.catalog import replace_table_atomically
+
+    batch = events.latest_scans(new_scans)
+    if spark.catalog.tableExists(table):
+        current = spark.table(table).select(*batch.columns)
+        key = F.struct("event_time", "event_id", "status", "city")
+        merged = (
+            current.unionByName(batch)
+            .groupBy("package_id")
+            .agg(F.max(key).alias("s"))
+            .select("package_id", "s.status", "s.city", "s.event_time", "s.event_id")
+        )
+    else:
+        merged = batch
+    return replace_table_atomically(merged, table, root)
+
+
 def parcel_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """First scan to first delivery scan, per delivered parcel."""
     return events.transit_times(JobContext(spark, data_dir).table("parcel_events"))

@@ -128,3 +128,19 @@ def test_upload_stream_loads_each_file_once(spark, run_dir):
     rejected = sorted((r.file_name, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert rejected == [("uploads/bad.csv", 1, "bad_header"), ("uploads/bad.csv", 2, "bad_header"),
                         ("uploads/day1.csv", 3, "bad_number")]
+
+
+def test_batch_upsert_of_current_status(spark, run_dir):
+    from cargolake.plans.scan_jobs import upsert_current_status
+
+    def scans(rows):
+        data = [(e, p, st, c, _ts(t), _ts(r), "SCN-1", None) for e, p, st, c, t, r in rows]
+        return spark.createDataFrame(data, PARCEL_EVENTS)
+
+    table = f"shipping.status_{uuid.uuid4().hex[:8]}"
+    root = os.path.join(run_dir, "versions")
+    upsert_current_status(spark, table, scans(FEED[0] + FEED[1]), root)
+    late_old = scans(FEED[2])
+    first = {r.package_id: (r.status, r.event_id) for r in upsert_current_status(spark, table, late_old, root).collect()}
+    again = {r.package_id: (r.status, r.event_id) for r in upsert_current_status(spark, table, late_old, root).collect()}
+    assert first == again == {"P1": ("Delivered", 4), "P2": ("Delayed", 6)}
