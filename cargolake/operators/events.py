@@ -478,7 +478,7 @@ WITH v AS (
   SELECT event_id, package_id, status, city, event_time, received_at, scanner_id, note, count(*) AS n
   FROM parcel_events GROUP BY ALL
 )
-SELECT event_id, sum(n) AS copies, count(*) = 1 AS identical,
+SELECT event_id, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM v GROUP BY event_id HAVING sum(n) >= 2
 """
@@ -528,7 +528,7 @@ daily AS (
   FROM scans WHERE v.status = 'Delayed' AND v.city IS NOT NULL GROUP BY 1, 2
 )
 SELECT city, day, delayed_day,
-       sum(delayed_day) OVER (PARTITION BY city ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS delayed_7d
+       CAST(sum(delayed_day) OVER (PARTITION BY city ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS delayed_7d
 FROM daily
 """
 

@@ -155,7 +155,7 @@ SHIPMENT_DEDUP_SQL = "SELECT DISTINCT * FROM shipment_history"
 DUPLICATE_PACKAGE_REPORT_SQL = """
 WITH v AS (SELECT package_id, origin_city, destination_city, region, status, weight_kg, shipping_cost,
                   count(*) AS n FROM shipment_history GROUP BY ALL)
-SELECT package_id, sum(n) AS rows, count(*) AS versions,
+SELECT package_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions,
        coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses
 FROM v GROUP BY package_id HAVING sum(n) >= 2
 """
