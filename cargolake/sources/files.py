@@ -37,6 +37,11 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Rows per output file, so exports of any size come out in files of a
+# manageable size rather than one file per (possibly huge) partition.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def export_shipments(df: DataFrame, out_dir: str, fmt: str = "csv") -> dict[str, str]:
     """Write the shipment rows in the fixed column order, replacing earlier
     output.  Returns the written folder per format.
@@ -51,19 +56,27 @@ def export_shipments(df: DataFrame, out_dir: str, fmt: str = "csv") -> dict[str,
     written = {}
     if fmt in ("csv", "both"):
         path = f"{out_dir.rstrip('/')}/csv"
-        rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(
+            **CSV_WRITE_OPTIONS
+        ).csv(path)
         written["csv"] = path
     if fmt in ("parquet", "both"):
         path = f"{out_dir.rstrip('/')}/parquet"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
         written["parquet"] = path
     return written
 
 
-def read_shipment_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_shipment_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read shipment CSV with the declared schema; a file whose header names
-    differ from the schema, or a value that does not parse, fails the read."""
-    return spark.read.schema(SHIPMENT_HISTORY).options(**CSV_READ_OPTIONS).csv(path)
+    differ from the schema, or a value that does not parse, fails the read.
+
+    Quoted fields may hold line breaks, which makes each file one read task.
+    Files known to have none can pass ``multiline=False`` so large files are
+    split across tasks.
+    """
+    options = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower()}
+    return spark.read.schema(SHIPMENT_HISTORY).options(**options).csv(path)
 
 
 def read_shipment_parquet(spark: SparkSession, path: str) -> DataFrame:
