@@ -127,3 +127,14 @@ def test_weight_bands_and_tariff_band(spark):
     assert bands == {0: 1, 70: 1, None: 2, 10: 1}
     flagged = sorted(r.package_id for r in reports.tariff_violations(df).collect())
     assert flagged == ["P3", "P5"]
+
+
+def test_invoice_sample_is_a_sub_multiset_of_the_lines(shipments, rates):
+    from collections import Counter
+
+    lines = pricing.invoice_lines(shipments, rates)
+    all_lines = Counter(map(tuple, lines.collect()))
+    for limit in (3, 10):
+        sample = pricing.invoice_sample(lines, limit).collect()
+        assert len(sample) == min(limit, sum(all_lines.values()))
+        assert not Counter(map(tuple, sample)) - all_lines

@@ -144,3 +144,26 @@ def test_batch_upsert_of_current_status(spark, run_dir):
     first = {r.package_id: (r.status, r.event_id) for r in upsert_current_status(spark, table, late_old, root).collect()}
     again = {r.package_id: (r.status, r.event_id) for r in upsert_current_status(spark, table, late_old, root).collect()}
     assert first == again == {"P1": ("Delivered", 4), "P2": ("Delayed", 6)}
+
+
+def test_watermark_closes_windows_and_drops_late_scans(spark, run_dir):
+    feed = os.path.join(run_dir, "feed")
+    # Made-up scans: two on time in hour 0 and a copy of one of them; later
+    # scans move the watermark past hour 0, so its window is emitted; then a
+    # scan for hour 0 arrives after the window closed and is dropped.
+    files = [
+        [(1, "P1", "In-Transit", "A", 0.1, 0.2), (2, "P2", "Delayed", "A", 0.5, 0.6), (2, "P2", "Delayed", "A", 0.5, 0.9)],
+        [(3, "P3", "In-Transit", "B", 48.0, 48.1)],
+        [(5, "P5", "In-Transit", "B", 60.0, 60.1)],
+        [(4, "P4", "In-Transit", "A", 0.7, 61.0)],
+    ]
+    out, ckpt = os.path.join(run_dir, "hourly"), os.path.join(run_dir, "ckpt")
+    for i, rows in enumerate(files):
+        _write_feed_file(spark, feed, i, rows)
+    scan_streams.start_watermarked_city_scans(
+        spark, _feed_glob(run_dir), out, ckpt, lateness="6 hours", max_files_per_trigger=1
+    ).awaitTermination()
+    got = {(r.window_start, r.city): (r.scans, r.delayed) for r in spark.read.parquet(out).collect()}
+    assert got[(_ts(0), "A")] == (2, 1)
+    assert got[(_ts(48), "B")] == (1, 0)
+    assert (_ts(60), "B") not in got
