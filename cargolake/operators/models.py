@@ -63,7 +63,7 @@ def _lane_features(numeric: list[str]) -> list:
     assemble the numeric columns into ``features``."""
     stages = [
         StringIndexer(
-            inputCols=["origin_city", "destination_city"],
+            inputCols=["origin_key", "destination_key"],
             outputCols=["origin_idx", "dest_idx"],
             handleInvalid="keep",
         ),
@@ -76,14 +76,23 @@ def _lane_features(numeric: list[str]) -> list:
     return stages
 
 
+def _with_lane_keys(df: DataFrame) -> DataFrame:
+    """Add categorical lane keys; a missing city is a category of its own."""
+    return df.withColumn("origin_key", F.coalesce("origin_city", F.lit(MISSING_CITY))).withColumn(
+        "destination_key", F.coalesce("destination_city", F.lit(MISSING_CITY))
+    )
+
+
 def _model_input(shipments: DataFrame) -> DataFrame:
-    return shipments.select(
-        "package_id",
-        F.coalesce("origin_city", F.lit(MISSING_CITY)).alias("origin_city"),
-        F.coalesce("destination_city", F.lit(MISSING_CITY)).alias("destination_city"),
-        F.col("weight_kg").cast("double").alias("weight_kg"),
-        F.col("shipping_cost").cast("double").alias("shipping_cost"),
-        "status",
+    return _with_lane_keys(
+        shipments.select(
+            "package_id",
+            "origin_city",
+            "destination_city",
+            F.col("weight_kg").cast("double").alias("weight_kg"),
+            F.col("shipping_cost").cast("double").alias("shipping_cost"),
+            "status",
+        )
     )
 
 
@@ -130,7 +139,7 @@ def transit_training_rows(events_df: DataFrame, shipments: DataFrame) -> DataFra
 
 def train_transit_model(rows: DataFrame) -> PipelineModel:
     """Linear regression of transit hours on lane and weight (delivered parcels)."""
-    labelled = rows.where(F.col("transit_hours").isNotNull())
+    labelled = _with_lane_keys(rows.where(F.col("transit_hours").isNotNull()))
     pipeline = Pipeline(
         stages=[
             *_lane_features(["weight_kg"]),
@@ -142,7 +151,7 @@ def train_transit_model(rows: DataFrame) -> PipelineModel:
 
 def forecast_transit(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted transit hours for every parcel lane, next to the observed value."""
-    return model.transform(rows).select(
+    return model.transform(_with_lane_keys(rows)).select(
         "package_id",
         "origin_city",
         "destination_city",
