@@ -104,7 +104,10 @@ def transit_time_by_lane(events: DataFrame, shipments: DataFrame) -> DataFrame:
         transit_times(events)
         .join(parcel_lanes(shipments), "package_id", "inner")
         .select("transit_hours", F.explode("lanes").alias("lane"))
-        .groupBy(F.col("lane.origin_city").alias("origin_city"), F.col("lane.destination_city").alias("destination_city"))
+        .groupBy(
+            F.col("lane.origin_city").alias("origin_city"),
+            F.col("lane.destination_city").alias("destination_city"),
+        )
         .agg(
             F.count(F.lit(1)).alias("parcels"),
             F.avg("transit_hours").alias("avg_transit_hours"),
@@ -267,13 +270,15 @@ def daily_deliveries(events: DataFrame) -> DataFrame:
 def rolling_delays_by_city(events: DataFrame, days: int = 7) -> DataFrame:
     """Delayed scans per city and day, with the trailing ``days``-day sum.
 
-    Each scan counts once, with the values of its first delivered copy.
-    Scans are counted per (city, day) first; the window then runs over those
+    Each scan counts once, with the values of its first delivered copy; the
+    status filter runs in the Parquet scan.  Scans are counted per (city,
+    day) first; the window then runs over those
     daily counts, a few hundred rows per city.
     """
+    delayed = events.where(F.col("status") == F.lit(DELAYED))
     daily = (
-        distinct_scans(events)
-        .where((F.col("status") == F.lit(DELAYED)) & F.col("city").isNotNull())
+        distinct_scans(delayed)
+        .where(F.col("city").isNotNull())
         .groupBy("city", F.to_date("event_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("delayed_day"))
     )

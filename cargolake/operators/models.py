@@ -67,7 +67,9 @@ def _lane_features(numeric: list[str]) -> list:
             outputCols=["origin_idx", "dest_idx"],
             handleInvalid="keep",
         ),
-        OneHotEncoder(inputCols=["origin_idx", "dest_idx"], outputCols=["origin_vec", "dest_vec"], handleInvalid="keep"),
+        OneHotEncoder(
+            inputCols=["origin_idx", "dest_idx"], outputCols=["origin_vec", "dest_vec"], handleInvalid="keep"
+        ),
         Imputer(inputCols=numeric, outputCols=[f"{c}_filled" for c in numeric], strategy="median"),
         VectorAssembler(
             inputCols=["origin_vec", "dest_vec", *[f"{c}_filled" for c in numeric]], outputCol="features"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cargolake.functions.columns import week_start
 from cargolake.operators.joins import bounded_broadcast
 
+
 def rate_table(spark, rows: list[tuple[str, float]]) -> DataFrame:
     """A surcharge table (region, fuel_surcharge) from literal rows."""
     from cargolake.schemas import FUEL_INDEX

@@ -101,7 +101,9 @@ def quality_report(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
     def unpivot(df: DataFrame, names: list[str]) -> DataFrame:
         return df.select(
             F.explode(
-                F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("failing_rows")) for n in names])
+                F.array(
+                    *[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("failing_rows")) for n in names]
+                )
             ).alias("c")
         ).select("c.check", "c.failing_rows")
 

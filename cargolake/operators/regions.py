@@ -213,7 +213,10 @@ SELECT city, 'extra' AS problem, regions FROM per_name
 WHERE city NOT IN (SELECT city FROM cities)
 """
 
-_REGION_MAP_CTE = f"WITH region_map AS ({REGION_MAP_BUILD_SQL}), lookup AS (SELECT DISTINCT city, region FROM region_map)"
+_REGION_MAP_CTE = (
+    f"WITH region_map AS ({REGION_MAP_BUILD_SQL}), "
+    "lookup AS (SELECT DISTINCT city, region FROM region_map)"
+)
 
 REGION_ASSIGNMENT_SQL = f"""
 {_REGION_MAP_CTE}

@@ -79,7 +79,8 @@ def generate_shipments(
     variable = uniform_index(seed, i, 3, int(VARIABLE_MAX * 10_000) + 1)
     cost_ten_thousandths = F.lit(int(FIXED_FEE * 10_000)) + F.lit(int(PER_KG * 100)) * weight_centi + variable
     cost_cents = F.floor((cost_ten_thousandths + F.lit(50)) / F.lit(100))
-    status = F.element_at(F.array(*[F.lit(s) for s in STATUSES]), (uniform_index(seed, i, 4, len(STATUSES)) + 1).cast("int"))
+    status_idx = (uniform_index(seed, i, 4, len(STATUSES)) + 1).cast("int")
+    status = F.element_at(F.array(*[F.lit(s) for s in STATUSES]), status_idx)
     base = rows.select(
         i.alias("row_no"),
         origin_idx.alias("origin_idx"),

@@ -46,11 +46,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+_KEYS = ("event_id", "received_at")
+
+
 def _first_copies(batch: DataFrame) -> DataFrame:
     """One row per event_id of a micro-batch: its earliest delivered copy."""
     return (
         batch.groupBy("event_id")
-        .agg(F.min(F.struct("received_at", *[c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")])).alias("s"))
+        .agg(F.min(F.struct("received_at", *[c for c in EVENT_COLUMNS if c not in _KEYS])).alias("s"))
         .select("event_id", *[F.col(f"s.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"])
         .select(*EVENT_COLUMNS)
         .withColumn("event_date", F.to_date("event_time"))

@@ -42,7 +42,8 @@ def test_live_rates_and_refresh(spark):
         [("P1", "A", "B", "EU_WEST", "Delayed", 1.0, 10.0), ("P2", "A", "B", "EU_NORTH", "Delayed", 1.0, 20.0)],
         SHIPMENT_HISTORY,
     )
-    before = {r.package_id: r.total_invoice for r in federation.invoice_lines_live(spark, ships, catalog, "APP.FUEL_INDEX").collect()}
+    live = federation.invoice_lines_live(spark, ships, catalog, "APP.FUEL_INDEX")
+    before = {r.package_id: r.total_invoice for r in live.collect()}
     assert before == {"P1": pytest.approx(16.1), "P2": pytest.approx(25.5)}
     ts = "2026-01-05 00:00:00"
     updates = spark.createDataFrame(
