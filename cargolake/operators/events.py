@@ -2,9 +2,10 @@
 
 The feed redelivers scans (copies share an event_id) and delivers some of them
 late.  Every operator here orders scans by ``event_time`` (then ``event_id``),
-never by arrival, and collapses copies by ``event_id``.  Work is keyed by
-parcel or by event id, keys with a handful of rows each, so shuffles stay
-balanced even when one hub city carries a tenth of all scans.
+never by arrival, and collapses copies by ``event_id``.  Aggregations run
+partially inside each task, so a hot key (a hub city, a massively redelivered
+scan) ships one row per task; ordered scans of one parcel are windowed per
+(parcel, hour) and chained across hours, so no parcel is one task either.
 """
 
 from __future__ import annotations
@@ -139,19 +140,79 @@ def stuck_parcels(events: DataFrame, idle_days: int = 7) -> DataFrame:
     )
 
 
-def _scan_order() -> Window:
-    return Window.partitionBy("package_id").orderBy("event_time", "event_id")
+# Scans of one parcel are ordered within hour buckets first; a parcel's
+# buckets are then chained through one summary row per bucket.  A parcel id
+# that (through a broken label or a placeholder) carries a huge share of all
+# scans is thereby split across as many tasks as it has hours of scans.
+ORDER_BUCKET = "hour"
 
+_SCAN = ("event_time", "event_id", "status")
 
-def event_sessions(events: DataFrame, gap_hours: float = 48) -> DataFrame:
+
+def distinct_parcel_scans(events: DataFrame) -> DataFrame:
+    """One row per (package_id, event_id): event_time and status of the scan.
+    Copies collapse in a partially aggregated ``GROUP BY``."""
+    return (
+        events.groupBy("package_id", "event_id")
+        .agg(F.min(F.struct("event_time", "status")).alias("s"))
+        .select("package_id", "event_id", "s.event_time", "s.status")
+    )
+
+
+def with_predecessor(scans: DataFrame, bucket: str = ORDER_BUCKET) -> DataFrame:
+    """Add ``prev``, the parcel's previous scan (event_time, event_id, status)
+    in (event_time, event_id) order, or null for its first scan.
+
+    The ordering window is partitioned by (parcel, time bucket); the first
+    scan of a bucket takes the last scan of the parcel's previous non-empty
+    bucket, found with a window over one summary row per (parcel, bucket).
+    No task ever holds more than one bucket of one parcel.
+    """
+    keyed = scans.withColumn("bucket", F.date_trunc(bucket, "event_time"))
+    local = Window.partitionBy("package_id", "bucket").orderBy("event_time", "event_id")
+    keyed = keyed.withColumn("prev", F.lag(F.struct(*_SCAN)).over(local))
+    carried = (
+        keyed.groupBy("package_id", "bucket")
+        .agg(F.max(F.struct(*_SCAN)).alias("last"))
+        .withColumn("carried", F.lag("last").over(Window.partitionBy("package_id").orderBy("bucket")))
+        .select("package_id", "bucket", "carried")
+    )
+    return (
+        keyed.join(carried, ["package_id", "bucket"], "left")
+        .withColumn("prev", F.coalesce("prev", "carried"))
+        .drop("carried")
+    )
+
+
+def event_sessions(events: DataFrame, gap_hours: float = 48, bucket: str = ORDER_BUCKET) -> DataFrame:
     """Split each parcel's distinct scans into sessions separated by more than
-    ``gap_hours``.  The window is per parcel (a few scans each)."""
-    scans = events.groupBy("package_id", "event_id").agg(F.min("event_time").alias("event_time"))
-    gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(_scan_order()))
-    starts = F.when(gap.isNull() | (gap > F.lit(int(gap_hours * MICROS_PER_HOUR))), 1).otherwise(0)
-    numbered = scans.withColumn("starts", starts).withColumn(
-        "session_no",
-        F.sum("starts").over(_scan_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    ``gap_hours`` (a gap of exactly ``gap_hours`` continues the session).
+
+    Session numbers are running counts of session starts: within a (parcel,
+    bucket) window plus the starts of the parcel's earlier buckets, summed
+    over one summary row per bucket.
+    """
+    scans = with_predecessor(distinct_parcel_scans(events), bucket)
+    gap = F.unix_micros("event_time") - F.unix_micros(F.col("prev.event_time"))
+    starts = F.when(F.col("prev").isNull() | (gap > F.lit(int(gap_hours * MICROS_PER_HOUR))), 1).otherwise(0)
+    scans = scans.withColumn("starts", starts)
+    local = (
+        Window.partitionBy("package_id", "bucket")
+        .orderBy("event_time", "event_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    scans = scans.withColumn("local_no", F.sum("starts").over(local))
+    earlier = (
+        Window.partitionBy("package_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        scans.groupBy("package_id", "bucket")
+        .agg(F.sum("starts").alias("bucket_starts"))
+        .withColumn("offset", F.coalesce(F.sum("bucket_starts").over(earlier), F.lit(0)))
+        .select("package_id", "bucket", "offset")
+    )
+    numbered = scans.join(offsets, ["package_id", "bucket"], "left").withColumn(
+        "session_no", (F.col("local_no") + F.col("offset")).cast("int")
     )
     return numbered.groupBy("package_id", "session_no").agg(
         F.min("event_time").alias("started_at"),
@@ -238,17 +299,14 @@ def events_without_shipment(events: DataFrame, shipments: DataFrame) -> DataFram
     return per_parcel.join(shipments.select("package_id").distinct(), "package_id", "left_anti")
 
 
-def status_transitions(events: DataFrame) -> DataFrame:
-    """Counts of (from_status, to_status) between consecutive distinct scans."""
-    scans = events.groupBy("package_id", "event_id").agg(
-        F.min(F.struct("event_time", "status")).alias("s")
-    ).select("package_id", "event_id", "s.event_time", "s.status")
-    pairs = scans.select(
-        "package_id",
-        F.lag("status").over(_scan_order()).alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.lag("event_id").over(_scan_order()).alias("prev_id"),
-    ).where(F.col("prev_id").isNotNull())
+def status_transitions(events: DataFrame, bucket: str = ORDER_BUCKET) -> DataFrame:
+    """Counts of (from_status, to_status) between consecutive distinct scans,
+    and the number of parcels with each transition."""
+    pairs = (
+        with_predecessor(distinct_parcel_scans(events), bucket)
+        .where(F.col("prev").isNotNull())
+        .select("package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
+    )
     per_parcel = pairs.groupBy("from_status", "to_status", "package_id").agg(F.count(F.lit(1)).alias("n"))
     return per_parcel.groupBy("from_status", "to_status").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("parcels")
