@@ -4,8 +4,9 @@ The feed redelivers scans (copies share an event_id) and delivers some of them
 late.  Every operator here orders scans by ``event_time`` (then ``event_id``),
 never by arrival, and collapses copies by ``event_id``.  Aggregations run
 partially inside each task, so a hot key (a hub city, a massively redelivered
-scan) ships one row per task; ordered scans of one parcel are windowed per
-(parcel, hour) and chained across hours, so no parcel is one task either.
+scan) ships one row per task.  Ordered scans are windowed per parcel; parcel
+ids with a huge number of scans are found from a sample and windowed per
+(parcel, hour) instead, chained across hours, so no parcel is one task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from cargolake.functions.columns import (
     hours_between,
     week_start,
 )
+from cargolake.operators.joins import bounded_broadcast
 
 
 def _latest_first_copy():
@@ -140,11 +142,16 @@ def stuck_parcels(events: DataFrame, idle_days: int = 7) -> DataFrame:
     )
 
 
-# Scans of one parcel are ordered within hour buckets first; a parcel's
-# buckets are then chained through one summary row per bucket.  A parcel id
-# that (through a broken label or a placeholder) carries a huge share of all
-# scans is thereby split across as many tasks as it has hours of scans.
+# A parcel normally has a handful of scans, ordered by a window per parcel.
+# A parcel id that carries a huge number of scans (a placeholder or broken
+# label) is instead ordered within hour buckets, chained across hours through
+# one summary row per bucket, so no task ever holds all of its scans.
 ORDER_BUCKET = "hour"
+# Scans of one parcel id beyond which it takes the bucketed path.
+HOT_PARCEL_SCANS = 100_000
+# Share of scan rows sampled to find such parcel ids.  A hot parcel missed by
+# the sample only costs time: both paths give the same rows.
+HOT_SAMPLE_FRACTION = 0.001
 
 _SCAN = ("event_time", "event_id", "status")
 
@@ -159,15 +166,44 @@ def distinct_parcel_scans(events: DataFrame) -> DataFrame:
     )
 
 
-def with_predecessor(scans: DataFrame, bucket: str = ORDER_BUCKET) -> DataFrame:
+def hot_parcels(events: DataFrame, min_scans: int = HOT_PARCEL_SCANS, fraction: float = HOT_SAMPLE_FRACTION):
+    """Parcel ids estimated from a sample to carry more than ``min_scans``
+    scan rows, or None when there are none.  Only the sampled package_id
+    column is aggregated; the result is bounded by 1 / (fraction * min_scans)
+    of the sampled rows and is broadcast after a size check."""
+    threshold = max(1, int(min_scans * fraction / 2))
+    hot = (
+        events.select("package_id")
+        .sample(fraction=fraction, seed=17)
+        .groupBy("package_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= threshold)
+        .select("package_id")
+    )
+    return bounded_broadcast(hot) if hot.limit(1).count() else None
+
+
+def _split(scans: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    if hot is None:
+        return scans, None
+    return scans.join(hot, "package_id", "left_anti"), scans.join(hot, "package_id", "left_semi")
+
+
+def _by_parcel() -> Window:
+    return Window.partitionBy("package_id").orderBy("event_time", "event_id")
+
+
+def with_predecessor(scans: DataFrame, bucket: str | None = None) -> DataFrame:
     """Add ``prev``, the parcel's previous scan (event_time, event_id, status)
     in (event_time, event_id) order, or null for its first scan.
 
-    The ordering window is partitioned by (parcel, time bucket); the first
-    scan of a bucket takes the last scan of the parcel's previous non-empty
+    Without ``bucket`` the window is per parcel.  With a bucket (a
+    ``date_trunc`` unit) the window is per (parcel, bucket) and the first scan
+    of a bucket takes the last scan of the parcel's previous non-empty
     bucket, found with a window over one summary row per (parcel, bucket).
-    No task ever holds more than one bucket of one parcel.
     """
+    if bucket is None:
+        return scans.withColumn("prev", F.lag(F.struct(*_SCAN)).over(_by_parcel()))
     keyed = scans.withColumn("bucket", F.date_trunc(bucket, "event_time"))
     local = Window.partitionBy("package_id", "bucket").orderBy("event_time", "event_id")
     keyed = keyed.withColumn("prev", F.lag(F.struct(*_SCAN)).over(local))
@@ -184,36 +220,54 @@ def with_predecessor(scans: DataFrame, bucket: str = ORDER_BUCKET) -> DataFrame:
     )
 
 
-def event_sessions(events: DataFrame, gap_hours: float = 48, bucket: str = ORDER_BUCKET) -> DataFrame:
-    """Split each parcel's distinct scans into sessions separated by more than
-    ``gap_hours`` (a gap of exactly ``gap_hours`` continues the session).
-
-    Session numbers are running counts of session starts: within a (parcel,
-    bucket) window plus the starts of the parcel's earlier buckets, summed
-    over one summary row per bucket.
-    """
-    scans = with_predecessor(distinct_parcel_scans(events), bucket)
+def _session_numbers(scans: DataFrame, gap_hours: float, bucket: str | None) -> DataFrame:
+    """Number the sessions of scans carrying ``prev``: running counts of
+    session starts, per parcel, or per (parcel, bucket) plus the starts of
+    the parcel's earlier buckets."""
     gap = F.unix_micros("event_time") - F.unix_micros(F.col("prev.event_time"))
     starts = F.when(F.col("prev").isNull() | (gap > F.lit(int(gap_hours * MICROS_PER_HOUR))), 1).otherwise(0)
     scans = scans.withColumn("starts", starts)
-    local = (
-        Window.partitionBy("package_id", "bucket")
-        .orderBy("event_time", "event_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    running = Window.unboundedPreceding, Window.currentRow
+    if bucket is None:
+        return scans.withColumn("session_no", F.sum("starts").over(_by_parcel().rowsBetween(*running)).cast("int"))
+    local = Window.partitionBy("package_id", "bucket").orderBy("event_time", "event_id").rowsBetween(*running)
     scans = scans.withColumn("local_no", F.sum("starts").over(local))
-    earlier = (
-        Window.partitionBy("package_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("package_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         scans.groupBy("package_id", "bucket")
         .agg(F.sum("starts").alias("bucket_starts"))
         .withColumn("offset", F.coalesce(F.sum("bucket_starts").over(earlier), F.lit(0)))
         .select("package_id", "bucket", "offset")
     )
-    numbered = scans.join(offsets, ["package_id", "bucket"], "left").withColumn(
+    return scans.join(offsets, ["package_id", "bucket"], "left").withColumn(
         "session_no", (F.col("local_no") + F.col("offset")).cast("int")
     )
+
+
+def _ordered_paths(events: DataFrame, hot: DataFrame | None, bucket: str):
+    """(scans, bucket) pairs: ordinary parcels per parcel, hot ones per bucket."""
+    normal, heavy = _split(distinct_parcel_scans(events), hot)
+    paths = [(normal, None)]
+    if heavy is not None:
+        paths.append((heavy, bucket))
+    return paths
+
+
+def event_sessions(
+    events: DataFrame, gap_hours: float = 48, hot: DataFrame | None = None, bucket: str = ORDER_BUCKET
+) -> DataFrame:
+    """Split each parcel's distinct scans into sessions separated by more than
+    ``gap_hours`` (a gap of exactly ``gap_hours`` continues the session).
+
+    ``hot`` lists parcel ids ordered per time bucket instead of per parcel
+    (see :func:`hot_parcels`); the result is the same either way.
+    """
+    numbered = None
+    for scans, b in _ordered_paths(events, hot, bucket):
+        part = _session_numbers(with_predecessor(scans, b), gap_hours, b).select(
+            "package_id", "session_no", "event_time"
+        )
+        numbered = part if numbered is None else numbered.unionByName(part)
     return numbered.groupBy("package_id", "session_no").agg(
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),
@@ -299,14 +353,18 @@ def events_without_shipment(events: DataFrame, shipments: DataFrame) -> DataFram
     return per_parcel.join(shipments.select("package_id").distinct(), "package_id", "left_anti")
 
 
-def status_transitions(events: DataFrame, bucket: str = ORDER_BUCKET) -> DataFrame:
+def status_transitions(events: DataFrame, hot: DataFrame | None = None, bucket: str = ORDER_BUCKET) -> DataFrame:
     """Counts of (from_status, to_status) between consecutive distinct scans,
-    and the number of parcels with each transition."""
-    pairs = (
-        with_predecessor(distinct_parcel_scans(events), bucket)
-        .where(F.col("prev").isNotNull())
-        .select("package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
-    )
+    and the number of parcels with each transition (``hot`` as in
+    :func:`event_sessions`)."""
+    pairs = None
+    for scans, b in _ordered_paths(events, hot, bucket):
+        part = (
+            with_predecessor(scans, b)
+            .where(F.col("prev").isNotNull())
+            .select("package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
+        )
+        pairs = part if pairs is None else pairs.unionByName(part)
     per_parcel = pairs.groupBy("from_status", "to_status", "package_id").agg(F.count(F.lit(1)).alias("n"))
     return per_parcel.groupBy("from_status", "to_status").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("parcels")

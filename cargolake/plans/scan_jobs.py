@@ -60,7 +60,8 @@ def stuck_parcels(spark: SparkSession, data_dir: str, idle_days: int = 7) -> Dat
 
 def event_sessions(spark: SparkSession, data_dir: str, gap_hours: float = 48) -> DataFrame:
     """Handling sessions per parcel, split at gaps over ``gap_hours``."""
-    return events.event_sessions(JobContext(spark, data_dir).table("parcel_events"), gap_hours)
+    scans = JobContext(spark, data_dir).table("parcel_events")
+    return events.event_sessions(scans, gap_hours, hot=events.hot_parcels(scans))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def events_without_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes between consecutive scans."""
-    return events.status_transitions(JobContext(spark, data_dir).table("parcel_events"))
+    scans = JobContext(spark, data_dir).table("parcel_events")
+    return events.status_transitions(scans, hot=events.hot_parcels(scans))
 
 
 def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:

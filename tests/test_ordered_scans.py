@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
+
 from cargolake.operators import events
 from cargolake.schemas import PARCEL_EVENTS
 
@@ -55,11 +57,22 @@ def _expected(rows):
     return sessions, transitions, parcels
 
 
-def test_hot_parcel_sessions_and_transitions(spark):
+@pytest.mark.parametrize("path", ["per_parcel", "per_hour"])
+def test_hot_parcel_sessions_and_transitions(spark, path):
     rows = _feed()
     df = spark.createDataFrame(rows, PARCEL_EVENTS)
+    hot = None
+    if path == "per_hour":
+        hot = events.hot_parcels(df, min_scans=1000, fraction=0.5)
+        assert [r.package_id for r in hot.collect()] == ["HOT"]
     want_sessions, want_transitions, want_parcels = _expected(rows)
-    got = {(r.package_id, r.session_no): [r.started_at, r.ended_at, r.scans] for r in events.event_sessions(df).collect()}
+    got = {
+        (r.package_id, r.session_no): [r.started_at, r.ended_at, r.scans]
+        for r in events.event_sessions(df, hot=hot).collect()
+    }
     assert got == want_sessions
-    trans = {(r.from_status, r.to_status): (r.transitions, r.parcels) for r in events.status_transitions(df).collect()}
+    trans = {
+        (r.from_status, r.to_status): (r.transitions, r.parcels)
+        for r in events.status_transitions(df, hot=hot).collect()
+    }
     assert trans == {k: (v, len(want_parcels[k])) for k, v in want_transitions.items()}
