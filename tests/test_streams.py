@@ -167,3 +167,37 @@ def test_watermark_closes_windows_and_drops_late_scans(spark, run_dir):
     assert got[(_ts(0), "A")] == (2, 1)
     assert got[(_ts(48), "B")] == (1, 0)
     assert (_ts(60), "B") not in got
+
+
+def test_large_upload_is_split_and_numbered_exactly(spark, run_dir):
+    landing = os.path.join(run_dir, "landing", "uploads")
+    os.makedirs(landing)
+    # Made-up upload for the test: one big file with CRLF endings, empty
+    # lines and a bad number every so often.
+    lines = [HEADER]
+    for i in range(1, 30_000):
+        if i % 997 == 0:
+            lines.append("")
+        elif i % 1_499 == 0:
+            lines.append(f"PKG-{i:06d},A,B,EU_WEST,Delayed,1.0,n/a")
+        else:
+            lines.append(f'PKG-{i:06d},"Kell, Upper",B,EU_WEST,Delayed,{i % 75}.25,{i % 100}.10')
+    with open(os.path.join(landing, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    root = os.path.join(run_dir, "landing")
+    loaded, quarantine, ckpt = (os.path.join(run_dir, x) for x in ("loaded", "quarantine", "ckpt"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        upload_stream.start_upload_ingest(spark, root, loaded, quarantine, ckpt).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {r.line_no: r.package_id for r in upload_stream.loaded_uploads(spark, loaded).collect()}
+    want = {
+        n + 1: line.split(",")[0]
+        for n, line in enumerate(lines)
+        if n and line and not line.endswith("n/a")
+    }
+    assert got == want
+    rejected = {r.line_no for r in spark.read.parquet(quarantine).collect()}
+    assert rejected == {n + 1 for n, line in enumerate(lines) if line.endswith("n/a")}
