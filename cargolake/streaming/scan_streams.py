@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cargolake.functions.columns import DELAYED
 from cargolake.schemas import PARCEL_EVENTS
 from cargolake.session import apply_runtime_defaults
-from cargolake.streaming.sinks import BATCH_COLUMN, maybe_compact, read_folded, read_log, write_batch
+from cargolake.streaming.sinks import BATCH_COLUMN, maybe_compact, path_exists, read_folded, write_batch
 
 EVENT_COLUMNS = [f.name for f in PARCEL_EVENTS.fields]
 
@@ -71,26 +71,26 @@ def start_event_ingest(
     """Append each scan of the feed once to the events table at ``events_table``.
 
     Per micro-batch: keep the earliest copy of each event_id, drop event_ids
-    the table already holds, and write the rest as this batch's partition.
-    The table is partitioned by scan date; copies of a scan share its
-    event_time, so the anti join only reads the dates present in the batch.
-    A replayed batch finds its own earlier rows and adds nothing twice.
+    the table already holds, and append the rest.  The table is partitioned
+    by scan date and copies of a scan share its event_time, so the anti join
+    reads (and lists) only the date folders present in the batch.  A batch
+    replayed after a failure finds whatever it already appended and adds
+    only what is missing, so no scan is lost or stored twice.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         firsts = _first_copies(batch).persist()
         try:
+            # The scan dates of one micro-batch are a short list; naming them
+            # keeps listing and reading to those date folders.
+            dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
+            folders = [f"{events_table}/event_date={d.isoformat()}" for d in dates if d is not None]
+            folders = [f for f in folders if path_exists(spark, f)]
             fresh = firsts
-            existing = read_log(spark, events_table)
-            if existing is not None:
-                # The scan dates of one micro-batch are a short list; naming
-                # them prunes the table scan to those date partitions.
-                dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-                seen = existing.where(
-                    F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) != F.lit(int(batch_id)))
-                ).select("event_date", "event_id")
+            if folders:
+                seen = spark.read.option("basePath", events_table).parquet(*folders).select("event_date", "event_id")
                 fresh = firsts.join(seen, ["event_date", "event_id"], "left_anti")
-            write_batch(fresh, events_table, batch_id, partition_by=["event_date"])
+            fresh.write.mode("append").partitionBy("event_date").parquet(events_table)
         finally:
             firsts.unpersist()
 
