@@ -10,8 +10,13 @@ from cargolake.plans.context import JobContext
 
 def parcel_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest scan per parcel by event time over the whole feed, written as
-    the ``parcel_current_status`` table (a full rebuild; see
-    :func:`upsert_current_status` for incremental loads)."""
+    the ``parcel_current_status`` table.
+
+    This is the full rebuild from one feed; daily increments go through
+    :func:`upsert_current_status` and the live feed through
+    :func:`cargolake.streaming.scan_streams.start_status_stream`, both of
+    which upsert by package_id.
+    """
     ctx = JobContext(spark, data_dir)
     return ctx.write(events.latest_scans(ctx.table("parcel_events")), "parcel_current_status")
 
