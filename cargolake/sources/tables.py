@@ -22,3 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose the tables in ``data_dir`` to Spark SQL as temporary views named
+    after the tables (declared schemas, nothing read yet), so reports can be
+    written as SQL: ``spark.sql("SELECT ... FROM shipment_history ...")``."""
+    registered = []
+    for name in names or list(TABLE_SCHEMAS):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
