@@ -183,12 +183,6 @@ def hot_parcels(events: DataFrame, min_scans: int = HOT_PARCEL_SCANS, fraction:
     return bounded_broadcast(hot) if hot.limit(1).count() else None
 
 
-def _split(scans: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    if hot is None:
-        return scans, None
-    return scans.join(hot, "package_id", "left_anti"), scans.join(hot, "package_id", "left_semi")
-
-
 def _by_parcel() -> Window:
     return Window.partitionBy("package_id").orderBy("event_time", "event_id")
 
@@ -244,13 +238,67 @@ def _session_numbers(scans: DataFrame, gap_hours: float, bucket: str | None) ->
     )
 
 
-def _ordered_paths(events: DataFrame, hot: DataFrame | None, bucket: str):
-    """(scans, bucket) pairs: ordinary parcels per parcel, hot ones per bucket."""
-    normal, heavy = _split(distinct_parcel_scans(events), hot)
-    paths = [(normal, None)]
-    if heavy is not None:
-        paths.append((heavy, bucket))
-    return paths
+def _split_events(events: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Raw scans of ordinary parcels, and of the hot ones (None if none)."""
+    if hot is None:
+        return events, None
+    return events.join(hot, "package_id", "left_anti"), events.join(hot, "package_id", "left_semi")
+
+
+def parcel_scan_arrays(events: DataFrame) -> DataFrame:
+    """(package_id, scans): each parcel's distinct scans as one array sorted
+    by (event_time, event_id).
+
+    ``collect_set`` merges partially inside each task, so copies of a scan
+    collapse before the shuffle, and the single shuffle is by package_id.
+    Meant for ordinary parcels (a handful of scans each); hot parcel ids take
+    the bucketed path.
+    """
+    return events.groupBy("package_id").agg(
+        F.array_sort(F.collect_set(F.struct(*_SCAN))).alias("scans")
+    )
+
+
+def _sessions_from_arrays(arrays: DataFrame, gap_hours: float) -> DataFrame:
+    """Sessions of each parcel from its sorted scan array: a session starts at
+    index 0 and wherever the gap to the previous scan exceeds the limit."""
+    scans = F.col("scans")
+    n = F.size(scans)
+    gap_limit = F.lit(int(gap_hours * MICROS_PER_HOUR))
+
+    def gap_before(i):
+        return F.unix_micros(F.get(scans, i)["event_time"]) - F.unix_micros(F.get(scans, i - 1)["event_time"])
+
+    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.when(i == 0, True).otherwise(gap_before(i) > gap_limit))
+    sessions = F.transform(
+        starts,
+        lambda s, k: F.struct(
+            (k + 1).alias("session_no"),
+            F.get(scans, s)["event_time"].alias("started_at"),
+            F.get(scans, F.coalesce(F.get(starts, k + 1), n) - 1)["event_time"].alias("ended_at"),
+            (F.coalesce(F.get(starts, k + 1), n) - s).alias("scans"),
+        ),
+    )
+    return arrays.select("package_id", F.explode(sessions).alias("x")).select(
+        "package_id",
+        F.col("x.session_no").cast("int").alias("session_no"),
+        F.col("x.started_at").alias("started_at"),
+        F.col("x.ended_at").alias("ended_at"),
+        F.col("x.scans").cast("long").alias("scans"),
+    )
+
+
+def _pairs_from_arrays(arrays: DataFrame) -> DataFrame:
+    """(package_id, from_status, to_status) for consecutive scans of each parcel."""
+    scans = F.col("scans")
+    later = F.slice(scans, 2, F.greatest(F.size(scans) - 1, F.lit(0)))
+    pairs = F.transform(
+        later,
+        lambda x, i: F.struct(F.get(scans, i)["status"].alias("from_status"), x["status"].alias("to_status")),
+    )
+    return arrays.select("package_id", F.explode(pairs).alias("p")).select(
+        "package_id", "p.from_status", "p.to_status"
+    )
 
 
 def event_sessions(
@@ -259,20 +307,21 @@ def event_sessions(
     """Split each parcel's distinct scans into sessions separated by more than
     ``gap_hours`` (a gap of exactly ``gap_hours`` continues the session).
 
-    ``hot`` lists parcel ids ordered per time bucket instead of per parcel
-    (see :func:`hot_parcels`); the result is the same either way.
+    Ordinary parcels are handled as one sorted array per parcel (one shuffle,
+    no window); ``hot`` lists parcel ids ordered per time bucket instead (see
+    :func:`hot_parcels`).  The result is the same either way.
     """
-    numbered = None
-    for scans, b in _ordered_paths(events, hot, bucket):
-        part = _session_numbers(with_predecessor(scans, b), gap_hours, b).select(
-            "package_id", "session_no", "event_time"
-        )
-        numbered = part if numbered is None else numbered.unionByName(part)
-    return numbered.groupBy("package_id", "session_no").agg(
+    normal, heavy = _split_events(events, hot)
+    sessions = _sessions_from_arrays(parcel_scan_arrays(normal), gap_hours)
+    if heavy is None:
+        return sessions
+    numbered = _session_numbers(with_predecessor(distinct_parcel_scans(heavy), bucket), gap_hours, bucket)
+    heavy_sessions = numbered.groupBy("package_id", "session_no").agg(
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),
         F.count(F.lit(1)).alias("scans"),
     )
+    return sessions.unionByName(heavy_sessions)
 
 
 def late_arrival_report(events: DataFrame, late_after_hours: float = 1) -> DataFrame:
@@ -357,14 +406,14 @@ def status_transitions(events: DataFrame, hot: DataFrame | None = None, bucket:
     """Counts of (from_status, to_status) between consecutive distinct scans,
     and the number of parcels with each transition (``hot`` as in
     :func:`event_sessions`)."""
-    pairs = None
-    for scans, b in _ordered_paths(events, hot, bucket):
-        part = (
-            with_predecessor(scans, b)
+    normal, heavy = _split_events(events, hot)
+    pairs = _pairs_from_arrays(parcel_scan_arrays(normal))
+    if heavy is not None:
+        pairs = pairs.unionByName(
+            with_predecessor(distinct_parcel_scans(heavy), bucket)
             .where(F.col("prev").isNotNull())
             .select("package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
         )
-        pairs = part if pairs is None else pairs.unionByName(part)
     per_parcel = pairs.groupBy("from_status", "to_status", "package_id").agg(F.count(F.lit(1)).alias("n"))
     return per_parcel.groupBy("from_status", "to_status").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("parcels")
