@@ -28,3 +28,12 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def week_start(ts: str | Column) -> Column:
     """Date of the Monday (UTC) that starts the ISO week of ``ts``."""
     return F.to_date(F.date_trunc("week", col(ts)))
+
+
+def round_money(c: str | Column, scale: int = 2) -> Column:
+    """Round an amount to ``scale`` decimals, half up, on its decimal value.
+
+    The amount is rounded as a decimal, so 2.675 becomes 2.68 although the
+    nearest double lies just below it; the result is a double again.
+    """
+    return F.round(col(c).cast("decimal(38,10)"), scale).cast("double")

@@ -41,8 +41,15 @@ def invoice_lines(shipments: DataFrame, rates: DataFrame, extra_columns: tuple[s
     )
 
 
-def invoice_sample(lines: DataFrame, limit: int = 10) -> DataFrame:
-    """Any ``limit`` invoice lines, as a quick look at priced parcels."""
+def invoice_sample(lines: DataFrame, limit: int = 10, repeatable: bool = False) -> DataFrame:
+    """Any ``limit`` invoice lines, as a quick look at priced parcels.
+
+    With ``repeatable`` the lines are the first by package id (then region
+    and amounts), planned as a top-k: each task keeps its best ``limit``
+    rows, so the whole table is never sorted.
+    """
+    if repeatable:
+        return lines.orderBy("package_id", "region", "base_rate", "fuel_surcharge").limit(limit)
     return lines.limit(limit)
 
 

@@ -138,3 +138,18 @@ def test_invoice_sample_is_a_sub_multiset_of_the_lines(shipments, rates):
         sample = pricing.invoice_sample(lines, limit).collect()
         assert len(sample) == min(limit, sum(all_lines.values()))
         assert not Counter(map(tuple, sample)) - all_lines
+
+
+def test_repeatable_sample_is_a_top_k(shipments, rates):
+    lines = pricing.invoice_lines(shipments, rates)
+    first = [tuple(r) for r in pricing.invoice_sample(lines, 3, repeatable=True).collect()]
+    assert [r[0] for r in first] == ["PKG-000001", "PKG-000002", "PKG-000003"]
+    plan = pricing.invoice_sample(lines, 3, repeatable=True)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_round_money_is_half_up_on_the_decimal_value(spark):
+    from cargolake.functions.columns import round_money
+
+    df = spark.createDataFrame([(2.675,), (1.005,), (-0.125,), (None,)], "x double")
+    assert [r[0] for r in df.select(round_money("x")).collect()] == [2.68, 1.01, -0.13, None]
