@@ -191,7 +191,6 @@ SELECT s.package_id, s.region, s.origin_city, s.status, s.shipping_cost AS base_
 FROM shipment_history s JOIN fuel_index f ON s.region = f.region
 """
 
-INVOICE_LINES_SQL = f"SELECT package_id, region, base_rate, fuel_surcharge, total_invoice FROM ({_LINES_SQL})"
 
 INVOICE_BY_REGION_SQL = f"""
 SELECT region, count(*) AS shipments, sum(base_rate) AS base_total,
@@ -263,21 +262,3 @@ FROM ({ASOF_INVOICE_PRICING_SQL})
 WHERE first_scan_at IS NOT NULL AND fuel_surcharge IS NOT NULL
 GROUP BY 1, 2
 """
-
-_REFRESHED_SQL = """
-WITH latest AS (
-  SELECT region, arg_max(fuel_surcharge, (effective_at, recorded_at, update_id)) AS fuel_surcharge
-  FROM fuel_rate_updates WHERE fuel_surcharge IS NOT NULL GROUP BY region
-)
-SELECT region, fuel_surcharge FROM latest
-UNION ALL
-SELECT region, fuel_surcharge FROM fuel_index WHERE region NOT IN (SELECT region FROM latest)
-"""
-
-REPRICE_AFTER_REFRESH_SQL = f"""
-SELECT s.package_id, s.region, s.shipping_cost AS base_rate, f.fuel_surcharge,
-       s.shipping_cost + f.fuel_surcharge AS total_invoice
-FROM shipment_history s JOIN ({_REFRESHED_SQL}) f ON s.region = f.region
-"""
-
-FUEL_INDEX_REPLACE_SQL = "SELECT region, fuel_surcharge FROM fuel_index"
