@@ -23,25 +23,46 @@ def lane_edges(shipments: DataFrame) -> DataFrame:
     )
 
 
+def lane_nodes(shipments: DataFrame) -> DataFrame:
+    """Distinct non-null origin and destination cities (a city seen only next
+    to a missing partner is still a node)."""
+    return (
+        shipments.select(F.explode(F.array("origin_city", "destination_city")).alias("city"))
+        .where(F.col("city").isNotNull())
+        .distinct()
+    )
+
+
 def connected_components(shipments: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """(city, component, component_size): the component is the smallest name
     (code point order) among the cities connected to it.
 
-    Min-label propagation: every round each city takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Min-label propagation with pointer jumping: every round each city takes
+    the smallest of its own label, its neighbours' labels and its label's
+    label, until no label changes.  Jumping lets labels travel along long
+    chains in a logarithmic number of rounds.
     """
     checkpoint_root(shipments.sparkSession)
-    directed = lane_edges(shipments)
+    directed = lane_edges(shipments).where(F.col("src") != F.col("dst"))
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint()
-    labels = (
-        edges.select(F.col("src").alias("city")).distinct().withColumn("label", F.col("city")).checkpoint()
-    )
+    labels = lane_nodes(shipments).withColumn("label", F.col("city")).checkpoint()
     for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("city", "src"), "src").select(
+        from_neighbours = edges.join(labels.withColumnRenamed("city", "src"), "src").select(
             F.col("dst").alias("city"), "label"
         )
-        updated = labels.unionByName(offers).groupBy("city").agg(F.min("label").alias("label")).checkpoint()
+        from_label = (
+            labels.alias("a")
+            .join(labels.alias("b"), F.col("a.label") == F.col("b.city"))
+            .select(F.col("a.city").alias("city"), F.col("b.label").alias("label"))
+        )
+        updated = (
+            labels.unionByName(from_neighbours)
+            .unionByName(from_label)
+            .groupBy("city")
+            .agg(F.min("label").alias("label"))
+            .checkpoint()
+        )
         changed = (
             updated.alias("n")
             .join(labels.alias("o"), "city")

@@ -101,6 +101,21 @@ def test_components_match_union_find(spark, odd):
     assert got == expected
 
 
+def test_components_on_a_long_chain_and_isolated_cities(spark):
+    from cargolake.operators.graph import connected_components
+
+    # Made-up lanes for the test: a 300-city chain, a 2-city island, a city
+    # seen only next to a missing partner and a self-loop.
+    names = [f"C{i:03d}" for i in range(300)]
+    rows = [(f"P{i}", names[i + 1], names[i], "R", "Delivered", 1.0, 1.0) for i in range(299)]
+    rows += [("Q1", "Zed", "Yan", "R", "Delivered", 1.0, 1.0), ("Q2", "Solo", None, "R", "Delivered", 1.0, 1.0)]
+    rows += [("Q3", "Loop", "Loop", "R", "Delivered", 1.0, 1.0)]
+    got = {r.city: (r.component, r.component_size) for r in connected_components(
+        spark.createDataFrame(rows, SHIPMENT_HISTORY)).collect()}
+    assert all(got[n] == ("C000", 300) for n in names)
+    assert got["Zed"] == ("Yan", 2) and got["Solo"] == ("Solo", 1) and got["Loop"] == ("Loop", 1)
+
+
 def test_hops_match_breadth_first_search(spark, sf001):
     edges: dict = defaultdict(set)
     origins: Counter = Counter()
