@@ -56,21 +56,16 @@ def connected_components(shipments: DataFrame, max_rounds: int = 10_000) -> Data
             .join(labels.alias("b"), F.col("a.label") == F.col("b.city"))
             .select(F.col("a.city").alias("city"), F.col("b.label").alias("label"))
         )
+        offers = from_neighbours.unionByName(from_label).withColumn("own", F.lit(None).cast("string"))
         updated = (
-            labels.unionByName(from_neighbours)
-            .unionByName(from_label)
+            labels.withColumn("own", F.col("label"))
+            .unionByName(offers)
             .groupBy("city")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.max("own").alias("own"))
             .checkpoint()
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "city")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        changed = updated.where(F.col("label") < F.col("own")).limit(1).count()
+        labels = updated.select("city", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
