@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.columns import DELAYED
 from cargolake.operators import events
+from cargolake.operators.joins import bounded_broadcast
 from cargolake.operators.reports import MAX_WEIGHT_KG, MIN_WEIGHT_KG
 
 # Category used for a missing city in model features.
@@ -27,34 +28,43 @@ MISSING_CITY = "(missing)"
 def tariff_fit(shipments: DataFrame) -> DataFrame:
     """Least-squares line cost = intercept + slope * weight per region.
 
-    ``regr_sxx``/``regr_sxy``/``regr_syy`` are co-moment aggregates that merge
-    stably across tasks; regions with a single distinct weight (zero spread)
-    have no row.
+    The slope and intercept come from co-moment aggregates
+    (``regr_sxx``/``regr_sxy``), which merge stably across tasks; regions with
+    a single distinct weight (zero spread) have no row.  The RMSE is a second
+    pass over the residuals with the per-region coefficients broadcast, which
+    stays accurate where ``syy - sxy^2 / sxx`` would cancel.
     """
     usable = shipments.where(
         F.col("weight_kg").between(MIN_WEIGHT_KG, MAX_WEIGHT_KG)
         & F.col("shipping_cost").isNotNull()
         & (F.col("shipping_cost") >= 0)
-    )
+    ).select("region", "weight_kg", "shipping_cost")
     y, x = F.col("shipping_cost"), F.col("weight_kg")
     stats = usable.groupBy("region").agg(
         F.count(F.lit(1)).alias("rows"),
         F.regr_sxx(y, x).alias("sxx"),
         F.regr_sxy(y, x).alias("sxy"),
-        F.regr_syy(y, x).alias("syy"),
         F.avg(x).alias("mx"),
         F.avg(y).alias("my"),
         F.min(x).alias("lo"),
         F.max(x).alias("hi"),
     ).where(F.col("lo") < F.col("hi"))
     slope = F.col("sxy") / F.col("sxx")
-    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    return stats.select(
-        "region",
-        "rows",
-        (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        slope.alias("slope"),
-        F.sqrt(sse / F.col("rows")).alias("rmse"),
+    lines = stats.select(
+        "region", "rows", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope")
+    )
+    u, fit = usable.alias("u"), bounded_broadcast(lines).alias("l")
+    residuals = u.join(fit, F.col("u.region").eqNullSafe(F.col("l.region"))).select(
+        F.col("l.region").alias("region"),
+        "l.rows",
+        "l.intercept",
+        "l.slope",
+        F.pow(
+            F.col("u.shipping_cost") - F.col("l.intercept") - F.col("l.slope") * F.col("u.weight_kg"), 2
+        ).alias("sq"),
+    )
+    return residuals.groupBy("region", "rows", "intercept", "slope").agg(
+        F.sqrt(F.avg("sq")).alias("rmse")
     )
 
 
@@ -164,12 +174,17 @@ def forecast_transit(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 TARIFF_FIT_SQL = """
-SELECT region, count(*) AS rows,
-       regr_intercept(shipping_cost, weight_kg) AS intercept, regr_slope(shipping_cost, weight_kg) AS slope,
-       sqrt(greatest(regr_syy(shipping_cost, weight_kg)
-            - regr_sxy(shipping_cost, weight_kg) * regr_sxy(shipping_cost, weight_kg) / regr_sxx(shipping_cost, weight_kg), 0)
-            / count(*)) AS rmse
-FROM shipment_history
-WHERE weight_kg BETWEEN 0.25 AND 75 AND shipping_cost IS NOT NULL AND shipping_cost >= 0
-GROUP BY region HAVING min(weight_kg) < max(weight_kg)
+WITH usable AS (
+  SELECT region, weight_kg, shipping_cost FROM shipment_history
+  WHERE weight_kg BETWEEN 0.25 AND 75 AND shipping_cost IS NOT NULL AND shipping_cost >= 0
+),
+lines AS (
+  SELECT region, count(*) AS rows,
+         regr_intercept(shipping_cost, weight_kg) AS intercept, regr_slope(shipping_cost, weight_kg) AS slope
+  FROM usable GROUP BY region HAVING min(weight_kg) < max(weight_kg)
+)
+SELECT l.region, l.rows, l.intercept, l.slope,
+       sqrt(avg(power(u.shipping_cost - l.intercept - l.slope * u.weight_kg, 2))) AS rmse
+FROM usable u JOIN lines l ON u.region IS NOT DISTINCT FROM l.region
+GROUP BY l.region, l.rows, l.intercept, l.slope
 """
