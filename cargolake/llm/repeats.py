@@ -5,7 +5,7 @@ with a long common beginning, and these are neighbours once all suffixes are
 sorted.  Sorting every suffix of a large corpus is not needed for that: of each
 string of ``LENGTH`` bytes, one suffix is picked by its content (that with the
 smallest hash of its first ``GRAM`` bytes), so equal strings pick equal suffixes.
-The picked ones, about one in seventy, make up the suffix array.  It is sorted
+The picked ones, about one in eighty, make up the suffix array.  It is sorted
 by those hashes, since all the scan needs is that equal beginnings meet.
 
 The index is a family of arrays.  A new batch of documents gets an array of its
@@ -20,7 +20,7 @@ string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,16 +32,15 @@ from pyspark.sql import functions as F
 from cargolake.llm.tables import read_corpus, row_key, settle, small_batches
 
 LENGTH = 200
-GRAM = 64
+GRAM = 40
 BATCHES = 2
 CHUNK = 1 << 18
 ENTRY = "gram long, stretch long, doc_key long, place long"
 # Places are packed: start of the stretch, then the distance from there to the
 # picked suffix and the number of strings in a byte each.
 BYTE = 256
-# Strings at the edge of a passage are first compared without their last bytes,
-# at every so many places.
-STRIDE = 16
+# At the edge of a passage, so many neighbouring strings are first judged at once.
+NEIGHBOURS = 16
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -164,34 +163,48 @@ def cut_stretches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(take, "gram long, doc_key long, place long, unsure boolean, bytes binary")
 
 
-def string_hashes(stretches: DataFrame, stride: int) -> DataFrame:
-    """(gram, string, doc_key, place, unsure, at): hashes of the strings in each stretch.
+def map_stretches(stretches: DataFrame, work: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows of longs that ``work`` makes of each stretch."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
-    With a ``stride`` above 1, strings are shorter by ``stride`` and start at that
-    distance from each other, counted back from the picked suffix, so that each
-    full string holds one of them."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, length = [], LENGTH - stride * (stride > 1)
-            for s in batch.to_pylist():
-                start, ahead, count = s["place"] // BYTE**2, s["place"] // BYTE % BYTE, s["place"] % BYTE
-                places = range(count) if stride == 1 else range(ahead % stride, ahead + 1, stride)
-                for i in places:
-                    part = s["bytes"][i : i + length]
-                    if len(part) == length:
-                        rows.append((s["gram"], xxhash.xxh64_intdigest(part) - 2**63, s["doc_key"], s["place"], s["unsure"], start + i))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
+            rows = [row for stretch in batch.to_pylist() for row in work(stretch)]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(len(names))], names=names)
+
+    return stretches.mapInArrow(run, schema)
+
+
+def signed_hash(part: bytes) -> int:
+    return xxhash.xxh64_intdigest(part) - 2**63
+
+
+def neighbour_hashes(stretch: dict) -> Iterator[tuple]:
+    """For each group of neighbouring strings, hashes of the bytes that all of
+    them hold and of those that any of them holds.
+
+    Groups are counted back from the picked suffix, so equal texts form equal ones."""
+    ahead, count = stretch["place"] // BYTE % BYTE, stretch["place"] % BYTE
+    for last in range(ahead, -1, -NEIGHBOURS):
+        first, end = max(last - NEIGHBOURS + 1, 0), min(last, count - 1)
+        if first <= end:
+            common = signed_hash(stretch["bytes"][last : last - NEIGHBOURS + 1 + LENGTH])
+            whole = signed_hash(stretch["bytes"][first : end + LENGTH])
+            yield stretch["gram"], common, whole, stretch["doc_key"], stretch["place"], first * BYTE + end - first + 1, int(stretch["unsure"])
+
 
-    names = ["gram", "string", "doc_key", "place", "unsure", "at"]
-    return stretches.mapInArrow(compare, "gram long, string long, doc_key long, place long, unsure boolean, at long")
+def string_hashes(stretch: dict) -> Iterator[tuple]:
+    """A hash of every string in the listed groups of a stretch."""
+    start = stretch["place"] // BYTE**2
+    for group in stretch["groups"]:
+        first, count = divmod(group, BYTE)
+        for i in range(first, first + count):
+            yield stretch["gram"], signed_hash(stretch["bytes"][i : i + LENGTH]), stretch["doc_key"], start + i, int(stretch["unsure"])
 
 
-def met_again(strings: DataFrame) -> DataFrame:
-    """Those of ``strings`` that occur at least twice."""
-    again = strings.groupBy("gram", "string").agg(F.count("*").alias("n")).where("n > 1")
-    return strings.join(again.select("gram", "string"), ["gram", "string"], "left_semi")
+def met_again(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that occur at least twice with a ``gram``."""
+    return rows.groupBy("gram", column).agg(F.count("*").alias("n")).where("n > 1").select("gram", column)
 
 
 def repeated_spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -208,10 +221,21 @@ def repeated_spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
     looked = sizes.join(kinds.where("kinds > 1 and least = 1").select("gram"), "gram", "left_semi")
     lists = looked.select("one.doc_key", F.struct("gram", "one.place", (F.col("n") == 1).alias("unsure")).alias("s"))
     lists = lists.groupBy("doc_key").agg(F.collect_list("s").alias("stretches"))
-    edges = settle(cut_stretches(docs.join(lists, "doc_key")), "edges")
-    close = met_again(string_hashes(edges, STRIDE)).select("doc_key", "place", "gram").distinct()
-    strings = string_hashes(edges.join(close, ["doc_key", "place", "gram"], "left_semi"), 1)
-    found = met_again(strings).where("unsure")
+    edges = cut_stretches(docs.join(lists, "doc_key"))
+    groups = settle(map_stretches(edges, neighbour_hashes, "gram long, common long, whole long, doc_key long, place long, strings long, unsure long"), "edges")
+    # Without common bytes elsewhere no string of a group is repeated; if all its
+    # bytes are found elsewhere, every string is.
+    possible = groups.join(met_again(groups, "common"), ["gram", "common"], "left_semi")
+    sure = met_again(groups, "whole").withColumn("sure", F.lit(True))
+    judged = settle(possible.join(sure, ["gram", "whole"], "left"), "edges")
+    first = F.shiftright("place", 16) + F.shiftright("strings", 8)
+    spans = spans.unionByName(
+        judged.where("sure and unsure = 1").select("doc_key", first.alias("start"), (first + F.col("strings") % BYTE + LENGTH - 1).alias("end"))
+    )
+    open_ = judged.where("sure is null and unsure = 1").select("gram", "common").distinct()
+    asked = judged.join(open_, ["gram", "common"], "left_semi").groupBy("doc_key", "gram", "place").agg(F.collect_set("strings").alias("groups"))
+    strings = map_stretches(edges.join(asked, ["doc_key", "gram", "place"]), string_hashes, "gram long, string long, doc_key long, at long, unsure long")
+    found = strings.where("unsure = 1").join(met_again(strings, "string"), ["gram", "string"], "left_semi")
     return spans.unionByName(found.select("doc_key", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")))
 
 
