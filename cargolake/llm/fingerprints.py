@@ -86,14 +86,16 @@ def flipped(fingerprints: Column) -> Column:
     return F.transform(F.array(*(F.lit(m).cast("long") for m in masks)), lambda mask: fingerprints.bitwiseXOR(mask))
 
 
-def close_fingerprints(distinct: DataFrame, segments: int = 16) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, segments: int = 32) -> DataFrame:
     """Links (a, b) that connect all fingerprints within 2 bits of each other.
 
     ``distinct`` has each ``fingerprint`` once.  Every link is a true one; of a
     crowd around one point, each member is linked to the smallest.  More
-    ``segments`` (a divisor of 64) sort out more fingerprints at the grid, for
-    more rows there; corpora of billions of documents want 32.
+    ``segments`` (a divisor of 64) leave fewer fingerprints to verify, for more
+    rows at the grid.
     """
+    # The fingerprints are few bytes, so they would sit in few tasks; their points are many.
+    distinct = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     placed = distinct.select("fingerprint", F.explode(grid_points(F.col("fingerprint"), segments)).alias("point"))
     # Sums tell a point with several fingerprints from one with a single one.
     shared = placed.groupBy("point").agg(F.count("*").alias("n")).where("n > 1").select("point")
@@ -103,7 +105,7 @@ def close_fingerprints(distinct: DataFrame, segments: int = 16) -> DataFrame:
     return exact.join(meeting, "point").select("a", F.col("fingerprint").alias("b")).where("a <> b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, segments: int = 16) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, segments: int = 32) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, more) without text, with ``fingerprint``
     and ``component`` (longs) and ``component_id``.
 
