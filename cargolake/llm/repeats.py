@@ -123,26 +123,21 @@ class SuffixFamily:
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch.  Returns the beginnings (``gram``) that its suffixes
-        share with each other or with those of earlier batches."""
-        new = settle(suffix_entries(docs), "suffixes")
-        lines = new.select("gram", F.lit(1).alias("new"))
-        for _, level in self.levels:
-            lines = lines.unionByName(level.select("gram", F.lit(0).alias("new")))
-        met = lines.groupBy("gram").agg(F.count("*").alias("n"), F.max("new").alias("new"))
-        self.levels.append((1, new))
-        return settle(met.where("n > 1 and new = 1").select("gram"), "shared-grams")
-
-    def merge(self) -> None:
-        """Merge the newest levels while they are of equal size."""
+    def add(self, docs: DataFrame) -> None:
+        """Index a batch, after merging the newest levels while they are of equal
+        size."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
             merged = a.unionByName(b).repartition("gram").sortWithinPartitions("gram")
             self.levels.append((2 * size, settle(merged, "suffixes")))
+        self.levels.append((1, settle(suffix_entries(docs), "suffixes")))
 
-    def suffixes(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (level for _, level in self.levels))
+    def shared_suffixes(self) -> DataFrame:
+        """The suffixes that share their beginning with another, from one scan of
+        the newest array against all levels before it."""
+        suffixes = reduce(DataFrame.unionByName, (level for _, level in self.levels))
+        met = suffixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+        return suffixes.join(met, "gram", "left_semi")
 
 
 def cut_stretches(docs: DataFrame) -> DataFrame:
@@ -262,12 +257,10 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     What is kept need not be valid UTF-8.  The corpus is indexed in ``batches``.
     """
     keyed = docs.select("doc_id", "text", row_key().alias("doc_key"))
-    family, grams = SuffixFamily(), []
+    family = SuffixFamily()
     for i in range(batches):
-        family.merge()
-        grams.append(family.add(keyed.where(F.pmod("doc_key", F.lit(batches)) == i)))
-    shared = family.suffixes().join(reduce(DataFrame.unionByName, grams).distinct(), "gram", "left_semi")
-    spans = repeated_spans(keyed, settle(shared, "shared-suffixes"))
+        family.add(keyed.where(F.pmod("doc_key", F.lit(batches)) == i))
+    spans = repeated_spans(keyed, settle(family.shared_suffixes(), "shared-suffixes"))
     listed = spans.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
