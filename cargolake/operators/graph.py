@@ -8,11 +8,16 @@ the number of rounds and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.session import checkpoint_root
 
+# Hops after which the cities reached so far are written as one table again.
+FOLD_EVERY = 50
+
 
 def lane_edges(shipments: DataFrame) -> DataFrame:
     """Distinct directed lanes (src, dst) with both cities set."""
@@ -33,7 +38,7 @@ def lane_nodes(shipments: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(shipments: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(shipments: DataFrame) -> DataFrame:
     """(city, component, component_size): the component is the smallest name
     (code point order) among the cities connected to it.
 
@@ -47,7 +52,7 @@ def connected_components(shipments: DataFrame, max_rounds: int = 10_000) -> Data
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint()
     labels = lane_nodes(shipments).withColumn("label", F.col("city")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.join(labels.withColumnRenamed("city", "src"), "src").select(
             F.col("dst").alias("city"), "label"
         )
@@ -84,7 +89,7 @@ def busiest_origin(shipments: DataFrame) -> DataFrame:
     )
 
 
-def hop_distances(shipments: DataFrame, source: str | None = None, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(shipments: DataFrame, source: str | None = None) -> DataFrame:
     """(city, hops): fewest directed lane hops from ``source`` (default: the
     busiest origin) to every reachable city.  Breadth-first: each round
     expands the frontier by one hop and drops cities already reached."""
@@ -94,7 +99,7 @@ def hop_distances(shipments: DataFrame, source: str | None = None, max_rounds: i
     start = busiest_origin(shipments) if source is None else spark.createDataFrame([(source,)], "city string")
     reached = start.select("city", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         nxt = (
             frontier.join(edges.withColumnRenamed("src", "city"), "city")
             .select(F.col("dst").alias("city"))
@@ -105,7 +110,9 @@ def hop_distances(shipments: DataFrame, source: str | None = None, max_rounds: i
         )
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
+        if hop % FOLD_EVERY == 0:
+            reached = reached.checkpoint()
         frontier = nxt
     return reached.select("city", F.col("hops").cast("int").alias("hops"))
 
