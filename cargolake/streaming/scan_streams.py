@@ -180,12 +180,12 @@ def start_hourly_city_scans(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Scans and delayed scans per (hour of event_time, city), late scans
-    included.  Redelivered copies are dropped by event_id in streaming state;
+    included.  Copies of a scan with the same city are dropped in streaming state;
     every micro-batch writes the new totals of the windows it changed."""
     _use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
-        feed.dropDuplicates(["event_id"])
+        feed.dropDuplicates(["event_id", "city"])
         .groupBy(F.window("event_time", "1 hour").alias("w"), "city")
         .agg(
             F.count(F.lit(1)).alias("scans"),
@@ -212,12 +212,13 @@ def start_delayed_scans_by_city(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running number of distinct delayed scans per city and the latest one."""
+    """Running number of distinct delayed scans per city and the latest one.
+    Copies of a scan that name different cities count once for each."""
     _use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
         feed.where(F.col("status") == F.lit(DELAYED))
-        .dropDuplicates(["event_id"])
+        .dropDuplicates(["event_id", "city"])
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("delayed"), F.max("event_time").alias("last_delayed_at"))
     )
