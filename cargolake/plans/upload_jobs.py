@@ -53,14 +53,13 @@ def upsert_uploads(spark: SparkSession, table: str, lines: DataFrame, root: str)
 
 
 def shipment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``shipment_history`` as the stored ``shipments_current`` table,
-    ingest the upload lines (quarantining the bad ones), then merge the loaded
-    lines into the stored table by package_id."""
+    """Ingest the upload lines (quarantining the bad ones), merge the loaded ones
+    into ``shipment_history`` by package_id and publish the result as
+    ``shipments_current`` in one step."""
     ctx = JobContext(spark, data_dir)
     name = f"{ctx.namespace}.shipments_current"
     root = f"{ctx.output_root}/versions"
-    replace_table_atomically(ctx.table("shipment_history"), name, root)
     table = ingest_upload_lines(ctx, ctx.table("shipment_uploads"))
     loaded = table.where(F.col("outcome") == uploads.LOADED)
-    merged = uploads.merge_uploads(spark.table(name), loaded)
+    merged = uploads.merge_uploads(ctx.table("shipment_history"), loaded)
     return replace_table_atomically(merged, name, root)
