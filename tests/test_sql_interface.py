@@ -1,53 +1,43 @@
-"""The reports as plain Spark SQL over registered tables and catalogs."""
+"""Questions asked in plain Spark SQL over registered views and attached catalogs."""
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 
-from cargolake.plans import federation, shipment_jobs
+from cargolake.plans import federation
 from cargolake.sources.catalog import create_namespace, save_table
 from cargolake.sources.jdbc import JdbcTable, attach_jdbc_catalog
 from cargolake.sources.tables import read_table, register_views
 
-DELAY_REPORT = """
-SELECT origin_city, COUNT(*) AS volume, AVG(shipping_cost) AS avg_cost
-FROM {table}
-WHERE status = 'Delayed'
-GROUP BY origin_city
-ORDER BY volume DESC, origin_city ASC NULLS LAST
+HEAVY_PARCELS = """
+SELECT region, max(weight_kg) AS heaviest, count_if(weight_kg > 50) AS heavy
+FROM shipment_history GROUP BY region HAVING heavy > 0
 """
-
-INVOICE_JOIN = """
-SELECT s.package_id, s.region, s.shipping_cost AS base_rate, f.fuel_surcharge,
-       (s.shipping_cost + f.fuel_surcharge) AS total_invoice
-FROM {shipments} s
-JOIN {rates} f ON s.region = f.region
-LIMIT 10
+SURCHARGE_INCOME = """
+SELECT region, count(package_id) * any_value(fuel_surcharge) AS income
+FROM {rates} LEFT JOIN {shipments} USING (region) GROUP BY region
 """
 
 
-def test_delay_report_as_sql_over_views(spark, sf001):
+def test_views_answer_region_questions(spark, sf001):
     assert "shipment_history" in register_views(spark, sf001)
-    via_sql = [tuple(r) for r in spark.sql(DELAY_REPORT.format(table="shipment_history")).collect()]
-    via_job = [tuple(r) for r in shipment_jobs.delayed_by_origin(spark, sf001).collect()]
-    assert via_sql == via_job
+    rows = read_table(spark, sf001, "shipment_history").select("region", "weight_kg").collect()
+    heavy = {r.region: 0 for r in rows}
+    for r in rows:
+        heavy[r.region] += (r.weight_kg or 0) > 50
+    assert {r.region: r.heavy for r in spark.sql(HEAVY_PARCELS).collect()} == {k: v for k, v in heavy.items() if v}
 
 
-def test_walkthrough_queries_against_catalog_tables(spark, sf001, scratch_dir):
+def test_catalog_table_joins_live_rates(spark, sf001, scratch_dir):
     create_namespace(spark, "shipping", f"{scratch_dir}/shipping_ns")
-    save_table(read_table(spark, sf001, "shipment_history"), "shipping.shipping", location=f"{scratch_dir}/shipping_tbl")
-    rows = spark.sql(DELAY_REPORT.format(table="shipping.shipping")).collect()
-    assert rows and [r.volume for r in rows] == sorted((r.volume for r in rows), reverse=True)
-
+    shipments = read_table(spark, sf001, "shipment_history")
+    save_table(shipments, "shipping.parcels", location=f"{scratch_dir}/parcels")
     name = f"fuel_{uuid.uuid4().hex[:8]}"
-    url = f"jdbc:derby:memory:{name};create=true"
-    driver = "org.apache.derby.jdbc.EmbeddedDriver"
-    federation.replace_rates(read_table(spark, sf001, "fuel_index"), JdbcTable(url, "FUEL_INDEX", driver))
+    url, driver = f"jdbc:derby:memory:{name};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    rates = read_table(spark, sf001, "fuel_index")
+    federation.replace_rates(rates, JdbcTable(url, "FUEL_INDEX", driver))
     attach_jdbc_catalog(spark, name, url, driver)
-    sample = spark.sql(INVOICE_JOIN.format(shipments="shipping.shipping", rates=f"{name}.APP.FUEL_INDEX")).collect()
-    lines = Counter(
-        map(tuple, federation.invoice_lines_live(spark, spark.table("shipping.shipping"), name, "APP.FUEL_INDEX").collect())
-    )
-    assert len(sample) == 10
-    assert not Counter(map(tuple, sample)) - lines
+    income = spark.sql(SURCHARGE_INCOME.format(rates=f"{name}.APP.FUEL_INDEX", shipments="shipping.parcels")).collect()
+    volume = {r.region: r["count"] for r in shipments.groupBy("region").count().collect()}
+    want = {r.region: round(volume.get(r.region, 0) * r.fuel_surcharge, 2) for r in rates.collect()}
+    assert {r.region: round(r.income, 2) for r in income} == want
