@@ -7,10 +7,13 @@ partially inside each task, so a hot key (a hub city, a massively redelivered
 scan) ships one row per task.  Ordered scans are windowed per parcel; parcel
 ids with a huge number of scans are found from a sample and windowed per
 (parcel, hour) instead, chained across hours, so no parcel is one task.
+Where copies of a scan differ, the one received first counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,27 +40,33 @@ def _latest_first_copy():
     )
 
 
-def latest_scans(events: DataFrame) -> DataFrame:
-    """Per parcel, its latest scan by (event_time, event_id).
+def latest_copies(events: DataFrame) -> DataFrame:
+    """Per parcel, its latest scan by (event_time, event_id), with the arrival
+    of the copy that supplies the values.
 
     ``max`` over a struct orders by its fields left to right; it aggregates
     partially inside each task, so only one row per parcel and task moves.
-    When the feed redelivered the scan with differing optional fields, the
-    first delivered copy supplies the values.
+    The result can be merged with more scans by applying this again.
     """
     return (
         events.groupBy("package_id")
         .agg(F.max(_latest_first_copy()).alias("s"))
         .select(
             "package_id",
-            F.col("s.status").alias("status"),
-            F.col("s.city").alias("city"),
-            F.col("s.event_time").alias("event_time"),
-            F.col("s.event_id").alias("event_id"),
+            "s.status",
+            "s.city",
+            "s.event_time",
+            "s.event_id",
+            F.timestamp_micros(-F.col("s.first_copy")).alias("received_at"),
         )
     )
 
 
+def latest_scans(events: DataFrame) -> DataFrame:
+    """Per parcel, status, city, event_time and event_id of its latest scan."""
+    return latest_copies(events).drop("received_at")
+
+
 def distinct_scans(events: DataFrame) -> DataFrame:
     """One row per event_id: (package_id, event_id, event_time, status, city,
     arrived_at), where ``arrived_at`` is the earliest delivery of the scan."""
@@ -153,16 +162,14 @@ HOT_PARCEL_SCANS = 100_000
 # the sample only costs time: both paths give the same rows.
 HOT_SAMPLE_FRACTION = 0.001
 
-_SCAN = ("event_time", "event_id", "status")
-
 
-def distinct_parcel_scans(events: DataFrame) -> DataFrame:
-    """One row per (package_id, event_id): event_time and status of the scan.
-    Copies collapse in a partially aggregated ``GROUP BY``."""
+def distinct_parcel_scans(events: DataFrame, *values: str) -> DataFrame:
+    """One row per (package_id, event_id): event_time and the named ``values``
+    of the copy received first."""
     return (
         events.groupBy("package_id", "event_id")
-        .agg(F.min(F.struct("event_time", "status")).alias("s"))
-        .select("package_id", "event_id", "s.event_time", "s.status")
+        .agg(F.min(F.struct("received_at", "event_time", *values)).alias("s"))
+        .select("package_id", "event_id", "s.event_time", *(f"s.{v}" for v in values))
     )
 
 
@@ -188,22 +195,24 @@ def _by_parcel() -> Window:
 
 
 def with_predecessor(scans: DataFrame, bucket: str | None = None) -> DataFrame:
-    """Add ``prev``, the parcel's previous scan (event_time, event_id, status)
-    in (event_time, event_id) order, or null for its first scan.
+    """Add ``prev``, the values of the parcel's previous scan in (event_time,
+    event_id) order, or null for its first scan.
 
     Without ``bucket`` the window is per parcel.  With a bucket (a
     ``date_trunc`` unit) the window is per (parcel, bucket) and the first scan
     of a bucket takes the last scan of the parcel's previous non-empty
     bucket, found with a window over one summary row per (parcel, bucket).
     """
+    order = ["event_time", "event_id"]
+    scan = F.struct(*order, *(c for c in scans.columns if c not in ("package_id", *order)))
     if bucket is None:
-        return scans.withColumn("prev", F.lag(F.struct(*_SCAN)).over(_by_parcel()))
+        return scans.withColumn("prev", F.lag(scan).over(_by_parcel()))
     keyed = scans.withColumn("bucket", F.date_trunc(bucket, "event_time"))
-    local = Window.partitionBy("package_id", "bucket").orderBy("event_time", "event_id")
-    keyed = keyed.withColumn("prev", F.lag(F.struct(*_SCAN)).over(local))
+    local = Window.partitionBy("package_id", "bucket").orderBy(*order)
+    keyed = keyed.withColumn("prev", F.lag(scan).over(local))
     carried = (
         keyed.groupBy("package_id", "bucket")
-        .agg(F.max(F.struct(*_SCAN)).alias("last"))
+        .agg(F.max(scan).alias("last"))
         .withColumn("carried", F.lag("last").over(Window.partitionBy("package_id").orderBy("bucket")))
         .select("package_id", "bucket", "carried")
     )
@@ -238,67 +247,32 @@ def _session_numbers(scans: DataFrame, gap_hours: float, bucket: str | None) ->
     )
 
 
-def _split_events(events: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Raw scans of ordinary parcels, and of the hot ones (None if none)."""
-    if hot is None:
-        return events, None
-    return events.join(hot, "package_id", "left_anti"), events.join(hot, "package_id", "left_semi")
-
+def _ordered_parts(
+    events: DataFrame, hot: DataFrame | None, bucket: str, *values: str
+) -> list[tuple[DataFrame, str | None]]:
+    """Distinct scans with their predecessor: those of ordinary parcels, and
+    those of ``hot`` ones with the bucket they are ordered in.
 
-def parcel_scan_arrays(events: DataFrame) -> DataFrame:
-    """(package_id, scans): each parcel's distinct scans as one array sorted
-    by (event_time, event_id).
-
-    ``collect_set`` merges partially inside each task, so copies of a scan
-    collapse before the shuffle, and the single shuffle is by package_id.
-    Meant for ordinary parcels (a handful of scans each); hot parcel ids take
-    the bucketed path.
+    Ordinary parcels are shuffled once, by package_id; dropping copies and the
+    windows after it all keep that partitioning.
     """
-    return events.groupBy("package_id").agg(
-        F.array_sort(F.collect_set(F.struct(*_SCAN))).alias("scans")
-    )
-
-
-def _sessions_from_arrays(arrays: DataFrame, gap_hours: float) -> DataFrame:
-    """Sessions of each parcel from its sorted scan array: a session starts at
-    index 0 and wherever the gap to the previous scan exceeds the limit."""
-    scans = F.col("scans")
-    n = F.size(scans)
-    gap_limit = F.lit(int(gap_hours * MICROS_PER_HOUR))
-
-    def gap_before(i):
-        return F.unix_micros(F.get(scans, i)["event_time"]) - F.unix_micros(F.get(scans, i - 1)["event_time"])
-
-    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.when(i == 0, True).otherwise(gap_before(i) > gap_limit))
-    sessions = F.transform(
-        starts,
-        lambda s, k: F.struct(
-            (k + 1).alias("session_no"),
-            F.get(scans, s)["event_time"].alias("started_at"),
-            F.get(scans, F.coalesce(F.get(starts, k + 1), n) - 1)["event_time"].alias("ended_at"),
-            (F.coalesce(F.get(starts, k + 1), n) - s).alias("scans"),
-        ),
-    )
-    return arrays.select("package_id", F.explode(sessions).alias("x")).select(
-        "package_id",
-        F.col("x.session_no").cast("int").alias("session_no"),
-        F.col("x.started_at").alias("started_at"),
-        F.col("x.ended_at").alias("ended_at"),
-        F.col("x.scans").cast("long").alias("scans"),
-    )
-
-
-def _pairs_from_arrays(arrays: DataFrame) -> DataFrame:
-    """(package_id, from_status, to_status) for consecutive scans of each parcel."""
-    scans = F.col("scans")
-    later = F.slice(scans, 2, F.greatest(F.size(scans) - 1, F.lit(0)))
-    pairs = F.transform(
-        later,
-        lambda x, i: F.struct(F.get(scans, i)["status"].alias("from_status"), x["status"].alias("to_status")),
-    )
-    return arrays.select("package_id", F.explode(pairs).alias("p")).select(
-        "package_id", "p.from_status", "p.to_status"
-    )
+    columns = ("package_id", "event_id", "event_time", "received_at", *values)
+    events = events.select(*columns)
+    normal = events if hot is None else events.join(hot, "package_id", "left_anti")
+    parts = [(with_predecessor(distinct_parcel_scans(normal.repartition("package_id"), *values)), None)]
+    if hot is not None:
+        heavy = events.join(hot, "package_id", "left_semi")
+        parts.append((with_predecessor(distinct_parcel_scans(heavy, *values), bucket), bucket))
+    return parts
+
+
+def consecutive_scans(
+    events: DataFrame, *values: str, hot: DataFrame | None = None, bucket: str = ORDER_BUCKET
+) -> DataFrame:
+    """Every distinct scan that has a predecessor, with it as ``prev``."""
+    columns = ["package_id", "event_time", *values, "prev"]
+    parts = [part.where(F.col("prev").isNotNull()).select(*columns) for part, _ in _ordered_parts(events, hot, bucket, *values)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def event_sessions(
@@ -307,21 +281,24 @@ def event_sessions(
     """Split each parcel's distinct scans into sessions separated by more than
     ``gap_hours`` (a gap of exactly ``gap_hours`` continues the session).
 
-    Ordinary parcels are handled as one sorted array per parcel (one shuffle,
-    no window); ``hot`` lists parcel ids ordered per time bucket instead (see
-    :func:`hot_parcels`).  The result is the same either way.
+    ``hot`` lists parcel ids ordered per time bucket (see :func:`hot_parcels`);
+    the result is the same either way.
     """
-    normal, heavy = _split_events(events, hot)
-    sessions = _sessions_from_arrays(parcel_scan_arrays(normal), gap_hours)
-    if heavy is None:
-        return sessions
-    numbered = _session_numbers(with_predecessor(distinct_parcel_scans(heavy), bucket), gap_hours, bucket)
-    heavy_sessions = numbered.groupBy("package_id", "session_no").agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count(F.lit(1)).alias("scans"),
+    numbered = [
+        _session_numbers(part, gap_hours, unit).select("package_id", "session_no", "event_time")
+        for part, unit in _ordered_parts(events, hot, bucket)
+    ]
+    return reduce(
+        DataFrame.unionByName,
+        (
+            part.groupBy("package_id", "session_no").agg(
+                F.min("event_time").alias("started_at"),
+                F.max("event_time").alias("ended_at"),
+                F.count(F.lit(1)).alias("scans"),
+            )
+            for part in numbered
+        ),
     )
-    return sessions.unionByName(heavy_sessions)
 
 
 def late_arrival_report(events: DataFrame, late_after_hours: float = 1) -> DataFrame:
@@ -406,20 +383,105 @@ def status_transitions(events: DataFrame, hot: DataFrame | None = None, bucket:
     """Counts of (from_status, to_status) between consecutive distinct scans,
     and the number of parcels with each transition (``hot`` as in
     :func:`event_sessions`)."""
-    normal, heavy = _split_events(events, hot)
-    pairs = _pairs_from_arrays(parcel_scan_arrays(normal))
-    if heavy is not None:
-        pairs = pairs.unionByName(
-            with_predecessor(distinct_parcel_scans(heavy), bucket)
-            .where(F.col("prev").isNotNull())
-            .select("package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status"))
-        )
+    pairs = consecutive_scans(events, "status", hot=hot, bucket=bucket).select(
+        "package_id", F.col("prev.status").alias("from_status"), F.col("status").alias("to_status")
+    )
     per_parcel = pairs.groupBy("from_status", "to_status", "package_id").agg(F.count(F.lit(1)).alias("n"))
     return per_parcel.groupBy("from_status", "to_status").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("parcels")
     )
 
 
+def leg_transit_profile(events: DataFrame, hot: DataFrame | None = None, bucket: str = ORDER_BUCKET) -> DataFrame:
+    """Hours between consecutive scans per pair of cities, and how many of these
+    legs end in a delayed scan (``hot`` as in :func:`event_sessions`).
+
+    A leg needs a city at both ends.  The median is exact without gathering a
+    busy pair's legs in one place: counts per hour tell which hour holds it,
+    and only the legs of that hour are ranked.
+    """
+    pair = ["from_city", "to_city"]
+    micros = F.unix_micros("event_time") - F.unix_micros("prev.event_time")
+    legs = (
+        consecutive_scans(events, "status", "city", hot=hot, bucket=bucket)
+        .select(F.col("prev.city").alias("from_city"), F.col("city").alias("to_city"), "status", micros.alias("micros"))
+        .where(F.col("from_city").isNotNull() & F.col("to_city").isNotNull())
+        .withColumn("hour", F.floor(F.col("micros") / F.lit(MICROS_PER_HOUR)))
+    )
+    hours = legs.groupBy(*pair, "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status") == F.lit(DELAYED)).alias("delayed"),
+        F.sum("micros").alias("micros"),
+    )
+    totals = hours.groupBy(*pair).agg(
+        F.sum("n").alias("legs"), F.sum("delayed").alias("delayed_legs"), F.sum("micros").alias("micros")
+    )
+    # Ranks of the two middle legs, counted from 1; they are the same if legs are odd in number.
+    low, high = F.floor((F.col("legs") + 1) / 2), F.floor(F.col("legs") / 2) + 1
+
+    def holds(rank):
+        return (F.col("before") < rank) & (rank <= F.col("before") + F.col("n"))
+
+    earlier = Window.partitionBy(*pair).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    middle = (
+        hours.select(*pair, "hour", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+        .join(totals.select(*pair, "legs"), pair)
+        .where(holds(low) | holds(high))
+        .select(*pair, "hour", "legs", F.col("before").alias("hours_before"))
+    )
+    within = Window.partitionBy(*pair, "hour").orderBy("micros").rowsBetween(Window.unboundedPreceding, -1)
+    medians = (
+        legs.groupBy(*pair, "hour", "micros")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(middle, [*pair, "hour"])
+        .withColumn("before", F.col("hours_before") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+        .groupBy(*pair)
+        .agg(((F.max(F.when(holds(low), F.col("micros"))) + F.max(F.when(holds(high), F.col("micros")))) / 2).alias("median"))
+    )
+    per_hour = F.lit(float(MICROS_PER_HOUR))
+    return totals.join(medians, pair).select(
+        *pair,
+        "legs",
+        "delayed_legs",
+        (F.col("micros") / per_hour).alias("total_hours"),
+        (F.col("micros") / F.col("legs") / per_hour).alias("avg_hours"),
+        (F.col("median") / per_hour).alias("median_hours"),
+    )
+
+
+def transit_target_breaches(events: DataFrame, shipments: DataFrame, targets: DataFrame) -> DataFrame:
+    """Delivered parcels whose transit took longer than their region's target in
+    force at the first scan, with the overrun in hours.
+
+    Both large tables are reduced to one row per parcel before they meet.
+    """
+    following = F.lead("effective_at").over(Window.partitionBy("region").orderBy("effective_at"))
+    periods = bounded_broadcast(
+        targets.select("region", "effective_at", "target_hours").distinct().withColumn("until", following)
+    )
+    regions = (
+        shipments.where(F.col("region").isNotNull()).groupBy("package_id").agg(F.collect_set("region").alias("regions"))
+    )
+    parcels = transit_times(events).join(regions, "package_id").select(
+        "package_id", F.explode("regions").alias("region"), "first_scan_at", "transit_hours"
+    )
+    in_force = (F.col("effective_at") <= F.col("first_scan_at")) & (
+        F.col("until").isNull() | (F.col("first_scan_at") < F.col("until"))
+    )
+    return (
+        parcels.join(periods, "region")
+        .where(in_force & (F.col("transit_hours") > F.col("target_hours")))
+        .select(
+            "package_id",
+            "region",
+            "first_scan_at",
+            "transit_hours",
+            "target_hours",
+            (F.col("transit_hours") - F.col("target_hours")).alias("overrun_hours"),
+        )
+    )
+
+
 def daily_deliveries(events: DataFrame) -> DataFrame:
     """Parcels per (delivery_date, city) on the day of their first delivery scan."""
     firsts = (
@@ -669,7 +731,8 @@ GROUP BY package_id
 
 STATUS_TRANSITION_COUNTS_SQL = """
 WITH scans AS (
-  SELECT package_id, event_id, min({'t': event_time, 's': status}) AS v FROM parcel_events GROUP BY 1, 2
+  SELECT package_id, event_id, min({'r': received_at, 't': event_time, 's': status}) AS v
+  FROM parcel_events GROUP BY 1, 2
 ),
 pairs AS (
   SELECT package_id, lag(v.s) OVER w AS from_status, v.s AS to_status, lag(event_id) OVER w AS prev_id
@@ -679,6 +742,33 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT package_i
 FROM pairs WHERE prev_id IS NOT NULL GROUP BY 1, 2
 """
 
+LEG_TRANSIT_PROFILE_SQL = """
+WITH scans AS (
+  SELECT package_id, event_id, min({'r': received_at, 't': event_time, 's': status, 'c': city}) AS v
+  FROM parcel_events GROUP BY 1, 2
+),
+legs AS (
+  SELECT lag(v.c) OVER w AS from_city, v.c AS to_city, v.s AS status,
+         (epoch_us(v.t) - epoch_us(lag(v.t) OVER w)) / 3600000000.0 AS hours
+  FROM scans WINDOW w AS (PARTITION BY package_id ORDER BY v.t, event_id)
+)
+SELECT from_city, to_city, count(*) AS legs, count(*) FILTER (WHERE status = 'Delayed') AS delayed_legs,
+       sum(hours) AS total_hours, avg(hours) AS avg_hours, median(hours) AS median_hours
+FROM legs WHERE from_city IS NOT NULL AND to_city IS NOT NULL GROUP BY 1, 2
+"""
+
+TRANSIT_TARGET_BREACHES_SQL = f"""
+WITH t AS ({PARCEL_TRANSIT_TIMES_SQL}),
+r AS (SELECT DISTINCT package_id, region FROM shipment_history WHERE region IS NOT NULL),
+in_force AS (
+  SELECT t.package_id, r.region, t.first_scan_at, t.transit_hours, arg_max(s.target_hours, s.effective_at) AS target_hours
+  FROM t JOIN r ON t.package_id = r.package_id
+         JOIN sla_targets s ON s.region = r.region AND s.effective_at <= t.first_scan_at
+  GROUP BY ALL
+)
+SELECT *, transit_hours - target_hours AS overrun_hours FROM in_force WHERE transit_hours > target_hours
+"""
+
 DAILY_DELIVERY_VOLUME_SQL = """
 WITH d AS (
   SELECT package_id, min({'t': event_time, 'id': event_id, 'r': received_at, 'city': city}) AS v

@@ -2,48 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolake.operators import events, pricing
 from cargolake.plans.context import JobContext
+from cargolake.sources.catalog import replace_table_atomically
 
 
 def parcel_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest scan per parcel by event time over the whole feed, written as
-    the ``parcel_current_status`` table.
+    """Latest scan per parcel by event time, merged into the feed's
+    current-status table.
 
-    This is the full rebuild from one feed; daily increments go through
-    :func:`upsert_current_status` and the live feed through
-    :func:`cargolake.streaming.scan_streams.start_status_stream`, both of
-    which upsert by package_id.
+    Every folder has a table of its own, so parcels of separate feeds never
+    mix.  To merge smaller batches of scans into one table, use
+    :func:`upsert_current_status`.
     """
     ctx = JobContext(spark, data_dir)
-    return ctx.write(events.latest_scans(ctx.table("parcel_events")), "parcel_current_status")
+    feed = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    table = f"{ctx.namespace}.parcel_current_status_{feed}"
+    merged = upsert_current_status(spark, table, ctx.table("parcel_events"), f"{ctx.output_root}/versions")
+    return merged.drop("received_at")
 
 
 def upsert_current_status(spark: SparkSession, table: str, new_scans: DataFrame, root: str) -> DataFrame:
     """Upsert a batch of scans into the current-status table ``table`` by
     package_id: a parcel's row changes only when the batch holds a later scan
-    (by event_time, then event_id), so late old scans never overwrite newer
-    ones and loading the same batch twice changes nothing.  The merged
-    version is published in one catalog step (see
+    (by event_time, then event_id) or an earlier copy of the same one, so late
+    old scans never overwrite newer ones and loading the same batch twice
+    changes nothing.  The merged version is published in one catalog step (see
     :func:`cargolake.sources.catalog.replace_table_atomically`)."""
-    from pyspark.sql import functions as F
-
-    from cargolake.sources.catalog import replace_table_atomically
-
-    batch = events.latest_scans(new_scans)
+    merged = events.latest_copies(new_scans)
     if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*batch.columns)
-        key = F.struct("event_time", "event_id", "status", "city")
-        merged = (
-            current.unionByName(batch)
-            .groupBy("package_id")
-            .agg(F.max(key).alias("s"))
-            .select("package_id", "s.status", "s.city", "s.event_time", "s.event_id")
-        )
-    else:
-        merged = batch
+        merged = events.latest_copies(spark.table(table).unionByName(merged))
     return replace_table_atomically(merged, table, root)
 
 
@@ -97,6 +89,20 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.status_transitions(scans, hot=events.hot_parcels(scans))
 
 
+def leg_transit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between consecutive scans per pair of cities, to see where parcels lose time."""
+    scans = JobContext(spark, data_dir).table("parcel_events")
+    return events.leg_transit_profile(scans, hot=events.hot_parcels(scans))
+
+
+def transit_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered parcels that took longer than the target promised for their region."""
+    ctx = JobContext(spark, data_dir)
+    return events.transit_target_breaches(
+        ctx.table("parcel_events"), ctx.table("shipment_history"), ctx.table("sla_targets")
+    )
+
+
 def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels delivered per day and delivery city."""
     return events.daily_deliveries(JobContext(spark, data_dir).table("parcel_events"))

@@ -70,6 +70,14 @@ FUEL_RATE_UPDATES = T.StructType(
     ]
 )
 
+SLA_TARGETS = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("target_hours", T.DoubleType()),
+        T.StructField("effective_at", T.TimestampType()),
+    ]
+)
+
 CITIES = T.StructType(
     [
         T.StructField("city_id", T.IntegerType()),
@@ -91,6 +99,7 @@ TABLE_SCHEMAS = {
     "shipment_uploads": SHIPMENT_UPLOADS,
     "fuel_index": FUEL_INDEX,
     "fuel_rate_updates": FUEL_RATE_UPDATES,
+    "sla_targets": SLA_TARGETS,
     "cities": CITIES,
     "region_members": REGION_MEMBERS,
 }

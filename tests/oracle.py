@@ -14,6 +14,7 @@ TABLES = [
     "shipment_uploads",
     "fuel_index",
     "fuel_rate_updates",
+    "sla_targets",
     "cities",
     "region_members",
 ]

@@ -32,6 +32,21 @@ def _feed():
     return rows
 
 
+def test_first_received_copy_counts_on_both_paths(spark):
+    # Made-up scans for the test: copies of one scan that name different statuses and cities.
+    hour = dt.timedelta(hours=1)
+    rows = [
+        (1, "P", "In-Transit", "A", BASE, BASE, None, None),
+        (2, "P", "Delayed", "B", BASE + hour, BASE + 3 * hour, None, None),
+        (2, "P", "Delivered", "C", BASE + hour, BASE + 2 * hour, None, None),
+    ]
+    df = spark.createDataFrame(rows, PARCEL_EVENTS)
+    for hot in (None, df.select("package_id").distinct()):
+        assert [tuple(r) for r in events.status_transitions(df, hot).collect()] == [("In-Transit", "Delivered", 1, 1)]
+        assert [r.scans for r in events.event_sessions(df, hot=hot).collect()] == [2]
+        assert [tuple(r) for r in events.leg_transit_profile(df, hot).collect()] == [("A", "C", 1, 0, 1.0, 1.0, 1.0)]
+
+
 def _expected(rows):
     scans = {}
     for r in rows:
