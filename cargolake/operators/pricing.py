@@ -63,6 +63,50 @@ def invoice_totals(lines: DataFrame, key: str, count_name: str = "lines") -> Dat
     )
 
 
+BILLED = "billed"
+OUTCOMES = (BILLED, "no_region", "no_rate", "no_total")
+
+
+def invoice_outcomes(shipments: DataFrame, rates: DataFrame) -> DataFrame:
+    """``shipments`` with the number of their invoice ``lines``, the sum of the
+    totals (``invoiced``) and the ``outcome``: billed, or left out for want of a
+    region, a rate or a total.
+
+    Rates are first reduced to a row per region, so every shipment stays one row.
+    """
+    per_region = rates.groupBy("region").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("fuel_surcharge").alias("priced"),
+        F.sum("fuel_surcharge").alias("surcharges"),
+    )
+    cost = F.col("shipping_cost")
+    joined = shipments.join(bounded_broadcast(per_region), "region", "left")
+    outcome = (
+        F.when(F.col("region").isNull(), "no_region")
+        .when(F.col("lines").isNull(), "no_rate")
+        .when(cost.isNull() | (F.col("priced") == 0), "no_total")
+        .otherwise(BILLED)
+    )
+    return joined.select(
+        *shipments.columns,
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.when(F.col("priced") > 0, cost * F.col("priced") + F.col("surcharges")).alias("invoiced"),
+        outcome.alias("outcome"),
+    )
+
+
+def invoice_account(outcomes: DataFrame) -> DataFrame:
+    """Shipments, lines and sums per outcome; all outcomes have a row."""
+    sums = outcomes.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("lines").alias("lines"),
+        F.sum("shipping_cost").alias("base_total"),
+        F.sum("invoiced").alias("invoice_total"),
+    )
+    names = outcomes.sparkSession.createDataFrame([(name,) for name in OUTCOMES], "outcome string")
+    return names.join(sums, "outcome", "left").fillna(0, ["shipments", "lines"])
+
+
 def surcharge_what_if(lines: DataFrame, delta: float = 0.50) -> DataFrame:
     """Invoice totals per region now and with every surcharge raised by ``delta``."""
     priced = F.col("base_rate").isNotNull() & F.col("fuel_surcharge").isNotNull()
@@ -217,6 +261,24 @@ SELECT region, count(*) AS lines, count(total_invoice) AS priced,
 FROM ({_LINES_SQL}) GROUP BY region
 """
 
+INVOICE_RUN_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS id, * FROM shipment_history),
+lines AS (
+  SELECT r.id, count(f.region) AS lines, sum(r.shipping_cost + f.fuel_surcharge) AS total
+  FROM rows r LEFT JOIN fuel_index f ON r.region = f.region GROUP BY r.id
+),
+judged AS (
+  SELECT CASE WHEN r.region IS NULL THEN 'no_region' WHEN l.lines = 0 THEN 'no_rate'
+              WHEN l.total IS NULL THEN 'no_total' ELSE 'billed' END AS outcome,
+         r.shipping_cost, l.lines, l.total
+  FROM rows r JOIN lines l ON r.id = l.id
+)
+SELECT o.outcome, count(j.outcome) AS shipments, CAST(coalesce(sum(j.lines), 0) AS BIGINT) AS lines,
+       sum(j.shipping_cost) AS base_total, sum(j.total) AS invoice_total
+FROM (VALUES ('billed'), ('no_region'), ('no_rate'), ('no_total')) o(outcome)
+LEFT JOIN judged j ON o.outcome = j.outcome GROUP BY o.outcome
+"""
+
 RATE_KEY_CHECK_SQL = """
 SELECT region, count(*) AS rate_rows,
        list_sort(list_distinct(list(fuel_surcharge) FILTER (WHERE fuel_surcharge IS NOT NULL))) AS rates

@@ -4,9 +4,11 @@ fuel rates).  Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolake.operators import pricing, quality, regions, reports
 from cargolake.plans.context import JobContext
+from cargolake.plans.federation import rates_from_catalog
 
 
 def delayed_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,28 +61,56 @@ def shipment_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.row_count(JobContext(spark, data_dir).table("shipment_history"))
 
 
-def _lines(ctx: JobContext, extra: tuple[str, ...] = ()) -> DataFrame:
-    return pricing.invoice_lines(ctx.table("shipment_history"), ctx.table("fuel_index"), extra)
+def _lines(ctx: JobContext, rates_table: str | None, *extra: str) -> DataFrame:
+    """Invoice lines at the rates that ``rates_table`` (``catalog.schema.table`` of
+    an attached database) holds now, or at those of the data folder."""
+    rates = rates_from_catalog(ctx.spark, *rates_table.split(".", 1)) if rates_table else ctx.table("fuel_index")
+    return pricing.invoice_lines(ctx.table("shipment_history"), rates, extra)
 
 
-def invoice_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_lines(spark: SparkSession, data_dir: str, rates_table: str | None = None) -> DataFrame:
+    """Every parcel's base rate, surcharge and invoice total."""
+    return _lines(JobContext(spark, data_dir), rates_table)
+
+
+def invoice_by_region(spark: SparkSession, data_dir: str, rates_table: str | None = None) -> DataFrame:
     """Parcels billed and base, surcharge and invoice totals per region."""
-    return pricing.invoice_totals(_lines(JobContext(spark, data_dir)), "region", count_name="shipments")
+    return pricing.invoice_totals(_lines(JobContext(spark, data_dir), rates_table), "region", count_name="shipments")
 
 
-def invoice_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_by_origin(spark: SparkSession, data_dir: str, rates_table: str | None = None) -> DataFrame:
     """Invoice lines and totals per origin city."""
-    return pricing.invoice_totals(_lines(JobContext(spark, data_dir), ("origin_city",)), "origin_city")
+    return pricing.invoice_totals(_lines(JobContext(spark, data_dir), rates_table, "origin_city"), "origin_city")
 
 
-def invoice_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_by_status(spark: SparkSession, data_dir: str, rates_table: str | None = None) -> DataFrame:
     """Invoice lines and totals per parcel status, as written."""
-    return pricing.invoice_totals(_lines(JobContext(spark, data_dir), ("status",)), "status")
+    return pricing.invoice_totals(_lines(JobContext(spark, data_dir), rates_table, "status"), "status")
 
 
-def surcharge_what_if(spark: SparkSession, data_dir: str, delta: float = 0.50) -> DataFrame:
+def surcharge_what_if(
+    spark: SparkSession, data_dir: str, delta: float = 0.50, rates_table: str | None = None
+) -> DataFrame:
     """Invoice totals per region now and with every surcharge raised by ``delta``."""
-    return pricing.surcharge_what_if(_lines(JobContext(spark, data_dir)), delta)
+    return pricing.surcharge_what_if(_lines(JobContext(spark, data_dir), rates_table), delta)
+
+
+def invoice_run(spark: SparkSession, data_dir: str, rates_table: str | None = None) -> DataFrame:
+    """Bill all shipments and account for each: billed, or left out and why.
+
+    Writes the lines to the table ``invoice_lines`` and the shipments left out,
+    with the reason, to ``uninvoiced_shipments``.
+    """
+    ctx = JobContext(spark, data_dir)
+    shipments = ctx.table("shipment_history")
+    rates = rates_from_catalog(spark, *rates_table.split(".", 1)) if rates_table else ctx.table("fuel_index")
+    # The run bills and accounts at the same rates, even if the database changes meanwhile.
+    rates = rates.checkpoint()
+    ctx.write(pricing.invoice_lines(shipments, rates), "invoice_lines")
+    outcomes = pricing.invoice_outcomes(shipments, rates)
+    left_out = outcomes.where(F.col("outcome") != pricing.BILLED).select(*shipments.columns, "outcome")
+    ctx.write(left_out, "uninvoiced_shipments")
+    return pricing.invoice_account(outcomes)
 
 
 def rate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
