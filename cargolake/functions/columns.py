@@ -37,3 +37,11 @@ def round_money(c: str | Column, scale: int = 2) -> Column:
     nearest double lies just below it; the result is a double again.
     """
     return F.round(col(c).cast("decimal(38,10)"), scale).cast("double")
+
+
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, ``hash_a`` and ``hash_b``; rows are taken as
+    equal if both agree.  Spark's hashes skip nulls, so which columns are null
+    is hashed as well."""
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))
+    return [F.xxhash64(F.lit(salt), nulls, *columns).alias(name) for salt, name in ((1, "hash_a"), (2, "hash_b"))]

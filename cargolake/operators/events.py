@@ -23,6 +23,7 @@ from cargolake.functions.columns import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     hours_between,
+    row_hashes,
     week_start,
 )
 from cargolake.operators.joins import bounded_broadcast
@@ -320,23 +321,26 @@ def late_arrival_report(events: DataFrame, late_after_hours: float = 1) -> DataF
 
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once, whether the copies are identical,
-    and the first and last delivery times.  Identical copies collapse in the
-    first (partially aggregated) step, so a massively redelivered scan costs
-    one row per task."""
-    versions = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    and the first and last delivery times.
+
+    Rows are compared by hashes, so long notes are never shuffled; a massively
+    redelivered scan costs one row per task.
+    """
+    rows = events.select("event_id", "received_at", *row_hashes(events.columns))
+    ends = [f(c).alias(f"{name}_{c}") for c in ("hash_a", "hash_b") for name, f in (("min", F.min), ("max", F.max))]
     return (
-        versions.groupBy("event_id")
+        rows.groupBy("event_id")
         .agg(
-            F.sum("n").alias("copies"),
-            F.count(F.lit(1)).alias("versions"),
+            F.count(F.lit(1)).alias("copies"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
+            *ends,
         )
         .where(F.col("copies") >= 2)
         .select(
             "event_id",
             "copies",
-            (F.col("versions") == 1).alias("identical"),
+            F.expr("min_hash_a = max_hash_a and min_hash_b = max_hash_b").alias("identical"),
             "first_received_at",
             "last_received_at",
         )

@@ -31,7 +31,8 @@ def tariff_fit(shipments: DataFrame) -> DataFrame:
     The slope and intercept come from co-moment aggregates
     (``regr_sxx``/``regr_sxy``), which merge stably across tasks; regions with
     a single distinct weight (zero spread) have no row.  The RMSE is a second
-    pass over the residuals with the per-region coefficients broadcast, which
+    pass over the residuals with the per-region coefficients (kept by a
+    checkpoint, so that they are fitted once) broadcast, which
     stays accurate where ``syy - sxy^2 / sxx`` would cancel.
     """
     usable = shipments.where(
@@ -52,7 +53,7 @@ def tariff_fit(shipments: DataFrame) -> DataFrame:
     slope = F.col("sxy") / F.col("sxx")
     lines = stats.select(
         "region", "rows", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope")
-    )
+    ).checkpoint()
     u, fit = usable.alias("u"), bounded_broadcast(lines).alias("l")
     residuals = u.join(fit, F.col("u.region").eqNullSafe(F.col("l.region"))).select(
         F.col("l.region").alias("region"),

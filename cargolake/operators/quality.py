@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolake.functions.columns import STATUSES
+from cargolake.functions.columns import STATUSES, row_hashes
 from cargolake.functions.names import normal_form_udf
 from cargolake.operators.joins import bounded_broadcast
 from cargolake.operators.regions import city_lookup
@@ -61,16 +61,15 @@ QUALITY_CHECKS = [
 def quality_report(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
     """(check, failing_rows) for the eleven named checks, all always present.
 
-    One scan: identical rows are grouped first (partial aggregation keeps
-    copies map-side), every row check is evaluated once per distinct row and
-    weighted by its number of copies, and the two duplicate checks come from
-    the same grouping re-keyed by package_id.
+    The checks of single rows are one aggregate on the scan.  Only the two
+    duplicate checks shuffle, and they move package ids and row hashes.
     """
-    versions = row_versions(shipments.select(*SHIPMENT_COLUMNS))
+    hashed = shipments.select("package_id", *row_hashes(SHIPMENT_COLUMNS))
+    versions = hashed.groupBy("package_id", "hash_a", "hash_b").agg(F.count(F.lit(1)).alias("n"))
     lookup = bounded_broadcast(city_lookup(region_map))
     origin = lookup.select(F.col("city").alias("origin_city"), F.lit(True).alias("origin_known"))
     dest = lookup.select(F.col("city").alias("destination_city"), F.col("region").alias("dest_region"))
-    rows = versions.join(origin, "origin_city", "left").join(dest, "destination_city", "left")
+    rows = shipments.join(origin, "origin_city", "left").join(dest, "destination_city", "left")
     o, d = F.col("origin_city"), F.col("destination_city")
     unknown = (o.isNotNull() & F.col("origin_known").isNull()) | (d.isNotNull() & F.col("dest_region").isNull())
     checks = {
@@ -87,10 +86,7 @@ def quality_report(shipments: DataFrame, region_map: DataFrame) -> DataFrame:
         & (F.col("region") != F.col("dest_region")),
     }
     row_counts = rows.agg(
-        *[
-            F.coalesce(F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("n"))), F.lit(0)).alias(k)
-            for k, c in checks.items()
-        ]
+        *[F.count_if(c).alias(k) for k, c in checks.items()]
     )
     per_id = versions.groupBy("package_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     dup_counts = per_id.agg(
