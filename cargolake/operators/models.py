@@ -13,13 +13,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.columns import DELAYED
 from cargolake.operators import events
 from cargolake.operators.joins import bounded_broadcast
 from cargolake.operators.reports import MAX_WEIGHT_KG, MIN_WEIGHT_KG
+from cargolake.session import checkpoint_root
 
 # Category used for a missing city in model features.
 MISSING_CITY = "(missing)"
@@ -35,6 +36,7 @@ def tariff_fit(shipments: DataFrame) -> DataFrame:
     checkpoint, so that they are fitted once) broadcast, which
     stays accurate where ``syy - sxy^2 / sxx`` would cancel.
     """
+    checkpoint_root(shipments.sparkSession)
     usable = shipments.where(
         F.col("weight_kg").between(MIN_WEIGHT_KG, MAX_WEIGHT_KG)
         & F.col("shipping_cost").isNotNull()
@@ -109,9 +111,18 @@ def _model_input(shipments: DataFrame) -> DataFrame:
     )
 
 
+def _plausible_weight() -> Column:
+    """Weights that a model may learn from; missing ones are imputed."""
+    return F.col("weight_kg").isNull() | F.col("weight_kg").between(MIN_WEIGHT_KG, MAX_WEIGHT_KG)
+
+
 def train_delay_model(shipments: DataFrame, train_fraction: float = 1.0, seed: int = 7) -> PipelineModel:
-    """Logistic regression of "status is exactly Delayed" on lane, weight and cost."""
-    data = _model_input(shipments).withColumn(
+    """Logistic regression of "status is exactly Delayed" on lane, weight and cost.
+
+    Rows with a weight outside the tariff's range or a negative cost are left out
+    of training."""
+    usable = _plausible_weight() & (F.col("shipping_cost").isNull() | (F.col("shipping_cost") >= 0))
+    data = _model_input(shipments).where(usable).withColumn(
         "label", F.coalesce((F.col("status") == F.lit(DELAYED)).cast("double"), F.lit(0.0))
     )
     if train_fraction < 1.0:
@@ -151,8 +162,9 @@ def transit_training_rows(events_df: DataFrame, shipments: DataFrame) -> DataFra
 
 
 def train_transit_model(rows: DataFrame) -> PipelineModel:
-    """Linear regression of transit hours on lane and weight (delivered parcels)."""
-    labelled = _with_lane_keys(rows.where(F.col("transit_hours").isNotNull()))
+    """Linear regression of transit hours on lane and weight (delivered parcels
+    with a weight in the tariff's range, or none)."""
+    labelled = _with_lane_keys(rows.where(F.col("transit_hours").isNotNull() & _plausible_weight()))
     pipeline = Pipeline(
         stages=[
             *_lane_features(["weight_kg"]),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolake.operators import approx, graph, models, regions, synth
 from cargolake.plans.context import JobContext
+from cargolake.session import checkpoint_root
 from cargolake.sources import files
 
 
@@ -57,9 +58,12 @@ def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transit_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the transit-time model on delivered parcels and forecast every lane."""
+    """Train the transit-time model on delivered parcels and forecast every lane.
+
+    The rows are kept by a checkpoint, since every stage of the model reads them."""
     ctx = JobContext(spark, data_dir)
-    rows = models.transit_training_rows(ctx.table("parcel_events"), ctx.table("shipment_history"))
+    checkpoint_root(spark)
+    rows = models.transit_training_rows(ctx.table("parcel_events"), ctx.table("shipment_history")).checkpoint()
     return models.forecast_transit(models.train_transit_model(rows), rows)
 
 

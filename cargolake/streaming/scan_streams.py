@@ -90,7 +90,10 @@ def start_event_ingest(
             if folders:
                 seen = spark.read.option("basePath", events_table).parquet(*folders).select("event_date", "event_id")
                 fresh = firsts.join(seen, ["event_date", "event_id"], "left_anti")
-            fresh.write.mode("append").partitionBy("event_date").parquet(events_table)
+            # Gathered by date, a batch adds few files to each date folder; busy
+            # dates are split where adaptive execution is on.
+            by_date = fresh.hint("rebalance", F.col("event_date"))
+            by_date.write.mode("append").partitionBy("event_date").parquet(events_table)
         finally:
             firsts.unpersist()
 

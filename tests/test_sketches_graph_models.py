@@ -193,3 +193,23 @@ def test_delay_model_learns_a_planted_lane(spark):
     )
     auc = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(scored)
     assert auc > 0.9
+
+
+def test_transit_forecast_beats_the_mean_on_held_out_parcels(spark):
+    from cargolake.operators.models import forecast_transit, train_transit_model
+
+    schema = "package_id string, origin_city string, destination_city string, weight_kg double, transit_hours double"
+    rows = []
+    for i in range(1200):
+        lane, weight = i % 4, 1.0 + i % 61
+        weight = 9999.99 if i % 50 == 7 else None if i % 50 == 9 else weight
+        hours = 10.0 + 25.0 * lane + 0.2 * (1 + i % 61) + i % 7
+        rows.append((f"P{i}", f"O{lane}", f"D{lane}" if lane else None, weight, hours))
+    train, held_out = [r for i, r in enumerate(rows) if i % 5], rows[::5]
+    model = train_transit_model(spark.createDataFrame(train + [("P", "O1", "D1", 3.0, None)], schema))
+    scored = forecast_transit(model, spark.createDataFrame(held_out, schema)).collect()
+    assert len(scored) == len(held_out)
+    judged = [r for r in scored if r.weight_kg is None or r.weight_kg < 100]
+    mean = sum(r[4] for r in train) / len(train)
+    error = sum((r.predicted_transit_hours - r.transit_hours) ** 2 for r in judged)
+    assert error < 0.1 * sum((mean - r.transit_hours) ** 2 for r in judged)
