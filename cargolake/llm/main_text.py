@@ -37,7 +37,9 @@ INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
 )
 ASIDE_ELEMENTS = frozenset("nav header footer aside form button select dialog menu".split())
-# Words in a class, id or role that mark an element as no part of an article.
+# Elements that hold the article itself, whatever their classes say about the page.
+FRAME_ELEMENTS = frozenset("html body main article".split())
+# Classes, ids and roles that mark an element as no part of an article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer "
     "form menu modal nav navbar navigation newsletter notice popup promo promotion related respond share sharing "
@@ -51,7 +53,7 @@ LEAST_TAG_SCORE = -40.0
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name, text) of a page's parts: ``text``, ``open`` or ``close``.
 
-    The name of a tag holds its class, id and role words, such as ``div.ad``."""
+    The name of a tag holds its classes, id and role, such as ``div ad``."""
     for found in TOKEN.finditer(page):
         part = found.group()
         if found.group(3):
@@ -59,15 +61,15 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if found.group(2):
                 yield "close", name, ""
             else:
-                marks = sorted({w for m in ATTRIBUTE.finditer(found.group(4)) for w in re.split(r"[^a-z0-9]+", (m[2] or m[3] or m[4] or "").lower()) if w})
-                yield "open", ".".join([name, *marks]), ""
+                marks = sorted({w for m in ATTRIBUTE.finditer(found.group(4)) for w in (m[2] or m[3] or m[4] or "").lower().split()})
+                yield "open", " ".join([name, *marks]), ""
         elif part[0] != "<" or part == "<":
             yield "text", "", part
 
 
 def is_aside(name: str) -> bool:
-    element, *marks = name.split(".")
-    return element in ASIDE_ELEMENTS or not ASIDE_NAMES.isdisjoint(marks)
+    element, *marks = name.split(" ")
+    return element in ASIDE_ELEMENTS or element not in FRAME_ELEMENTS and not ASIDE_NAMES.isdisjoint(marks)
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -75,7 +77,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     element counts as that element's tag alone.  Inline tags are dropped."""
     aside, depth = "", 0
     for kind, name, text in tokens(page):
-        element = name.split(".")[0]
+        element = name.split(" ")[0]
         if aside:
             # Elements of the same kind can be nested in the aside.
             depth += (element == aside) * {"open": 1, "close": -1, "text": 0}[kind]
@@ -99,7 +101,7 @@ def tag_counts(pages: Iterable[str]) -> tuple[Counter, Counter, int]:
     inside, outside, taught = Counter(), Counter(), 0
     for page in pages:
         parts = [tag for tag, _ in blocks(page) if tag]
-        names = [tag.split(".")[0] for tag in parts]
+        names = [tag.split(" ")[0] for tag in parts]
         if names.count(ARTICLE) != 1 or names.count("/" + ARTICLE) != 1:
             continue
         first, last = names.index(ARTICLE), names.index("/" + ARTICLE)
@@ -131,7 +133,7 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     best, best_run, total, start, parts = 0.0, (0, 0), 0.0, 0, list(blocks(page))
     for i, (tag, text) in enumerate(parts):
         if tag:
-            known = tag if tag in scores else tag.split(".")[0]
+            known = tag if tag in scores else tag.split(" ")[0]
             total += scores.get(known, LEAST_TAG_SCORE if is_aside(tag) else -1.0)
         else:
             total += WORD_SCORE * len(text.split())

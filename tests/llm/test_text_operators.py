@@ -56,6 +56,12 @@ def test_main_text_of_pages(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("<", 1)}
 
 
+@pytest.mark.parametrize("frame", ['body class="no-sidebar"', 'article class="post has-comments"', 'main class="with-menu"', 'body class="sidebar"', 'div id="ad-free"'])
+def test_classes_of_the_page_frame_keep_its_text(frame):
+    page = f'<{frame}><p>All of the text.</p><div class="wide ad">Buy one</div></{frame.split()[0]}>'
+    assert main_text(page, {}) == "All of the text."
+
+
 def test_reordered_items_are_leaks(spark):
     a, b = "one two three four five six", "seven eight nine ten eleven twelve"
     assert tile(list(range(12)), [6, 7, 8, 9, 10, 11, 99, 0, 1, 2, 3, 4, 5]) == [6, 6]
