@@ -5,7 +5,8 @@ and how much is learned from pages that mark their article: a tag's weight is
 how much more often it stands outside articles than inside.  The main text is
 the run of tokens with the largest sum, found in one pass from left to right.
 Elements that never hold an article's prose (scripts, menus, forms, asides,
-comments and the like) score against it as a whole and are left out of the run.
+comments and the like) are left out of the run.  They score against it as a whole,
+unless they interrupt one text.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ ASIDE_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = "article"
+ARTICLE_ELEMENTS = frozenset((ARTICLE, "main"))
 WORD_SCORE = 1.0
 LEAST_TAG_SCORE = -40.0
 
@@ -126,12 +128,42 @@ def tag_score(inside: int, outside: int) -> float:
     return max(LEAST_TAG_SCORE, min(-0.1, 8 * odds - 0.1))
 
 
+def interruptions(parts: list[tuple[str, str]]) -> set[int]:
+    """Places of the asides that have text before and after them in the article
+    they lie in or, outside of articles, in the innermost element with text."""
+    found: set[int] = set()
+    asides: list[tuple[int, int]] = []  # place, words before it
+    opened, names, words = [("", 0, 0)], Counter([""]), 0  # element, asides and words before it
+    for i, (tag, text) in enumerate([*parts, ("/", "")]):
+        element = tag.split(" ")[0]
+        if not tag:
+            words += len(text.split())
+        elif tag[0] != "/":
+            if is_aside(tag):
+                asides.append((i, words))
+            elif element not in VOID:
+                opened.append((element, len(asides), words))
+                names[element] += 1
+        elif names[element[1:]]:
+            name = None
+            while name != element[1:]:  # what is still open in an element ends with it
+                name, first, before = opened.pop()
+                names[name] -= 1
+                if words > before and (name in ARTICLE_ELEMENTS or not any(names[a] for a in ARTICLE_ELEMENTS)):
+                    found.update(place for place, seen in asides[first:] if before < seen < words)
+                    del asides[first:]
+    return found
+
+
 def main_text(page: str, scores: dict[str, float]) -> str:
     """The text of the best run, a line for each block.
 
     Character references are decoded, white space becomes single spaces."""
     best, best_run, total, start, parts = 0.0, (0, 0), 0.0, 0, list(blocks(page))
+    inside = interruptions(parts)
     for i, (tag, text) in enumerate(parts):
+        if i in inside:
+            continue
         if tag:
             known = tag if tag in scores else tag.split(" ")[0]
             total += scores.get(known, LEAST_TAG_SCORE if is_aside(tag) else -1.0)

@@ -62,6 +62,13 @@ def test_classes_of_the_page_frame_keep_its_text(frame):
     assert main_text(page, {}) == "All of the text."
 
 
+@pytest.mark.parametrize("frame", ["article", "div", "body"])
+def test_asides_within_a_text_cost_none_of_it(frame):
+    ad, long = '<div class="ad">Buy one</div>', "word " * 60 + "end"
+    page = f"<nav>Home</nav><{frame}><h1>A title of words</h1>{ad}<p>{long}</p>{ad}<p>The last words of it.</p></{frame}><footer>All</footer>"
+    assert main_text(page, {}) == f"A title of words\n{long}\nThe last words of it."
+
+
 def test_reordered_items_are_leaks(spark):
     a, b = "one two three four five six", "seven eight nine ten eleven twelve"
     assert tile(list(range(12)), [6, 7, 8, 9, 10, 11, 99, 0, 1, 2, 3, 4, 5]) == [6, 6]
