@@ -1,36 +1,43 @@
-"""Fuzzy repeated passages, found by chaining shared seeds.
+"""Fuzzy repeated passages, found by pairs of shared seeds.
 
 A passage that was copied and edited still shares runs of a few words with its
 source.  Of every stretch of such runs one is picked by content (that with the
-smallest hash), so that copies pick the same: these are the seeds.  Each seed
-leads from the documents that hold it to the first of them.  The seeds
-that two documents share are points in a plane; a chain is a sequence of points
+smallest hash), so that copies pick the same: these are the seeds.  Two seeds
+that stand close together in several documents make these candidates: a common
+phrase alone doesn't, and a passage has many such pairs, so that it is found
+though parts of it stand elsewhere.  A pair of seeds leads from each document to
+the first that has it and to the one before, by key: very many documents cost a
+few rows for each of them, never a row for each two.
+
+Candidates are compared on their whole texts, as short hashes of the words.  The
+stretches that both share are blocks in a plane; a chain is a sequence of blocks
 that advances in both texts, and the best one, with a cost for gaps, comes from a
-Fenwick tree of prefix maxima.  Chained seeds are then aligned word by word, on
-short hashes of the words that each seed carries along.
-
-A seed in very many documents costs a row for each of them, never a row for each
-pair.
+Fenwick tree of prefix maxima.  Gaps are then aligned word by word.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cargolake.llm.tables import read_corpus, row_key, settle, small_batches
 
 RUN = 5
-WINDOW = 24
+WINDOW = 8
+# Words between two seeds of a pair, at most.
+REACH = 45
 LEAST_WORDS = 40
 LEAST_SIMILARITY = 0.8
-# Words that a gap may cost a chain: a seed is worth its words.
+# Words that each word of a gap costs a chain: a block is worth its words.
 GAP_COST = 0.04
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,66 +71,127 @@ def pick_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_seeds(docs: DataFrame) -> DataFrame:
-    """(seed, doc_key, at, lead, words) for each seed of ``docs``.
-
-    ``words`` has a byte for each word from the seed before to the seed after;
-    ``lead`` of them stand before the seed."""
+    """(doc_key, words, seeds) for each of ``docs``: a byte for each word, and the
+    hashes and places of the seeds."""
     small_batches(docs.sparkSession)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            seeds, keys, places, leads, around = [np.zeros(0, np.uint64)], [], [], [], []
-            for key, text in zip(batch.column("doc_key").to_pylist(), batch.column("text").to_pylist()):
+            low, seeds, places, ends = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [0]
+            for text in batch.column("text").to_pylist():
                 found = (text or "").lower().encode().split()
                 words = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
                 hashes, at = pick_seeds(words)
-                low, at = (words >> np.uint64(56)).astype(np.uint8).tobytes(), at.tolist()
+                low.append((words >> np.uint64(56)).astype(np.uint8).tobytes())
                 seeds.append(hashes)
-                keys += [key] * len(at)
-                places += at
-                for before, here, after in zip([0, *at], at, [*at[1:], len(found)]):
-                    leads.append(here - before)
-                    around.append(low[before : after + RUN])
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            columns = [pa.array(c, kind) for c, kind in zip((keys, places, leads, around), kinds)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(seeds).view(np.int64)), *columns], names=names)
-
-    names = ["seed", "doc_key", "at", "lead", "words"]
-    return docs.select("doc_key", "text").mapInArrow(pick, "seed long, doc_key long, at int, lead int, words binary")
-
-
-def best_chains(points: list[tuple[int, int]]) -> list[list[int]]:
-    """Chains of ``points`` (sorted), best first; each point is in one chain.
-
-    A point adds the words of a seed, and each word between two points of a
-    chain takes ``GAP_COST`` off."""
-    rank = {y: i + 1 for i, y in enumerate(sorted({y for _, y in points}))}
-    tree = [(0.0, -1)] * (len(rank) + 1)
-    score, before = [0.0] * len(points), [-1] * len(points)
-
-    def update(i: int) -> None:
-        x, y = points[i]
-        value, at = (score[i] + GAP_COST * (x + y), i), rank[y]
-        while at < len(tree):
-            tree[at] = max(tree[at], value)
-            at += at & -at
-
-    waiting: list[int] = []
-    for i, (x, y) in enumerate(points):
-        if waiting and points[waiting[0]][0] < x:  # points of one column cannot follow each other
-            for j in waiting:
-                update(j)
-            waiting = []
-        best, at = (0.0, -1), rank[y] - 1
+                places.append(at)
+                ends.append(ends[-1] + len(at))
+            spots = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(seeds).view(np.int64))], names=["at", "seed"]
+            )
+            spots = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spots)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_key"), pa.array(low, pa.binary()), spots], names=["doc_key", "words", "seeds"])
+
+    return docs.select("doc_key", "text").mapInArrow(pick, "doc_key long, words binary, seeds array<struct<at: int, seed: long>>")
+
+
+def seed_pairs(spots: DataFrame) -> DataFrame:
+    """(pair, doc_key) for each two different seeds of a document that stand at
+    most ``REACH`` words apart, given its ``spots`` in order."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, own in zip(batch.column("doc_key").to_pylist(), batch.column("spots")):
+                at = own.values.field("at").to_numpy()
+                seeds = own.values.field("seed").to_numpy().view(np.uint64)
+                pairs = [np.zeros(0, np.uint64)]
+                for step in range(1, min(len(at), REACH + 1)):
+                    near = (at[step:] - at[:-step] <= REACH) & (seeds[step:] != seeds[:-step])
+                    if not near.any() and (at[step:] - at[:-step] > REACH).all():
+                        break
+                    pairs.append((seeds[:-step][near] * MIX) ^ seeds[step:][near])
+                found = np.unique(np.concatenate(pairs)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), key))], names=["pair", "doc_key"])
+
+    return spots.mapInArrow(pair, "pair long, doc_key long")
+
+
+def candidates(seeds: DataFrame) -> DataFrame:
+    """(doc_key, other_key) of documents that share a pair of seeds, the later
+    one first: each with the first that has the pair and with the one before."""
+    spots = seeds.select("doc_key", F.explode("seeds").alias("spot")).select("doc_key", "spot.at", "spot.seed")
+    holders = Window.partitionBy("seed")
+    shared = spots.withColumns({"first": F.min("doc_key").over(holders), "last": F.max("doc_key").over(holders)}).where("first <> last")
+    own = shared.groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
+    in_order = Window.partitionBy("pair").orderBy("doc_key")
+    others = F.array(F.first("doc_key").over(in_order), F.lag("doc_key").over(in_order))
+    pairs = seed_pairs(own).select("doc_key", others.alias("others")).where("others[1] is not null")
+    return pairs.select("doc_key", F.explode("others").alias("other_key")).distinct()
+
+
+def occurrences(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``runs`` in order, the places they had, and for each place how many equal
+    runs stand before it."""
+    order = np.argsort(runs, kind="stable")
+    ordered = runs[order]
+    before = np.empty(len(runs), np.int64)
+    before[order] = np.arange(len(runs)) - np.searchsorted(ordered, ordered)
+    return ordered, order, before
+
+
+def common_blocks(a: bytes, b: bytes) -> list[tuple[int, int, int]]:
+    """Stretches that two texts share, as (place, other place, words), in order.
+
+    The n-th occurrence of a run in one meets the n-th in the other, or the last
+    if it has fewer."""
+    runs = []
+    for text in (a, b):
+        words = np.frombuffer(text, np.uint8).astype(np.uint64)
+        n = max(len(words) - RUN + 1, 0)
+        runs.append(sum((words[i : n + i] << np.uint64(8 * i) for i in range(RUN)), np.zeros(n, np.uint64)))
+    sides, points = [occurrences(side) for side in runs], []
+    for own, other in ((0, 1), (1, 0)):
+        ordered, order, _ = sides[other]
+        low, high = np.searchsorted(ordered, runs[own]), np.searchsorted(ordered, runs[own], "right")
+        met = np.flatnonzero(high > low)
+        points.append((met, order[np.minimum(low[met] + sides[own][2][met], high[met] - 1)])[:: 1 - 2 * own])
+    x, y = (np.concatenate(part) for part in zip(*points))
+    if not len(x):
+        return []
+    # Points on one diagonal, each a word after the one before, are a block.
+    line, x = np.unique(np.stack([x - y, x]), axis=1)
+    starts = np.flatnonzero(np.r_[True, (np.diff(line) != 0) | (np.diff(x) != 1)])
+    lengths = np.diff(np.r_[starts, len(x)]) + RUN - 1
+    return sorted(zip(x[starts].tolist(), (x - line)[starts].tolist(), lengths.tolist()))
+
+
+def best_chains(blocks: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Chains of ``blocks`` (sorted), best first; each block is in one chain.
+
+    A block adds its words, and each word between two blocks of a chain takes
+    ``GAP_COST`` off.  Blocks that follow each other may share less than a run."""
+    ends = sorted({y + n - RUN for _, y, n in blocks})
+    tree = [(0.0, -1)] * (len(ends) + 1)
+    score, before = [0.0] * len(blocks), [-1] * len(blocks)
+    waiting: list[tuple[int, int]] = []
+    for i, (x, y, n) in enumerate(blocks):
+        while waiting and waiting[0][0] < x:
+            j = heappop(waiting)[1]
+            end = blocks[j][1] + blocks[j][2] - RUN
+            value, at = (score[j] + GAP_COST * (blocks[j][0] + blocks[j][1] + 2 * blocks[j][2]), j), bisect_left(ends, end) + 1
+            while at < len(tree):
+                tree[at] = max(tree[at], value)
+                at += at & -at
+        best, at = (0.0, -1), bisect_left(ends, y)
         while at:
             best = max(best, tree[at])
             at -= at & -at
         gain = best[0] - GAP_COST * (x + y) if best[1] >= 0 else 0.0
-        score[i], before[i] = (RUN + gain, best[1]) if gain > 0 else (RUN, -1)
-        waiting.append(i)
+        score[i], before[i] = (n + gain, best[1]) if gain > 0 else (n, -1)
+        heappush(waiting, (x + n - RUN, i))
     chains, used = [], set()
-    for i in sorted(range(len(points)), key=lambda i: -score[i]):
+    for i in sorted(range(len(blocks)), key=lambda i: -score[i]):
         chain = []
         while i >= 0 and i not in used:
             used.add(i)
@@ -163,96 +231,71 @@ def extension(a: bytes, b: bytes) -> tuple[int, int]:
     return end
 
 
-def link_matches(a: dict, b: dict) -> int:
-    """Words from one seed of a chain to the next that match in order."""
-    parts = []
-    for p in ("", "other_"):
-        here, there = a[p + "words"][a[p + "lead"] :], b[p + "words"][: b[p + "lead"]]
-        gap = b[p + "at"] - a[p + "at"]
-        # The words between two seeds, as far as the seeds carry them.
-        parts.append(here[:gap] if len(here) >= gap else here + there[-min(len(there), gap - len(here)) :])
-    return common_words(*parts)
-
-
-def align_ends(first: dict, last: dict, matches: int) -> tuple[int, int, int, int, float]:
-    """(start, end, other_start, other_end, similarity) of a chain, which goes on
-    at both ends while words match."""
-    left, more = extension(first["words"][: first["lead"]][::-1], first["other_words"][: first["other_lead"]][::-1])
-    right, most = extension(last["words"][last["lead"] :], last["other_words"][last["other_lead"] :])
-    start, end = first["at"] - left, last["at"] + right
-    other_start, other_end = first["other_at"] - left, last["other_at"] + right
-    longest = max(end - start, other_end - other_start, 1)
-    return start, end, other_start, other_end, min(1.0, (matches + more + most) / longest)
-
-
-def chained_passages(points: list[dict], least_words: int, least_similarity: float) -> list[tuple]:
-    """The passages that two documents share, given the seeds they share.
+def common_passages(a: bytes, b: bytes, least_words: int, least_similarity: float) -> list[tuple]:
+    """(start, end, other_start, other_end, similarity) of the passages that two
+    texts share, given a byte for each word.
 
     A chain that is not similar enough as a whole is parted where it matches
-    worst, until its parts are, or are too short."""
-    points = sorted(points, key=lambda p: (p["at"], p["other_at"]))
-    found = []
-    for chain in best_chains([(p["at"], p["other_at"]) for p in points]):
-        links = list(zip(chain, chain[1:]))
-        matches = [link_matches(points[a], points[b]) for a, b in links]
-        misses = [max(points[b][p] - points[a][p] for p in ("at", "other_at")) - m for (a, b), m in zip(links, matches)]
+    worst, until its parts are, or are too short.  Parts go on at both ends while
+    words match."""
+    blocks, found = common_blocks(a, b), []
+    for chain in best_chains(blocks):
+        chain = [blocks[i] for i in chain]
+        matches, misses = [], []
+        for (x, y, n), (next_x, next_y, _) in zip(chain, chain[1:]):
+            gaps = next_x - x - n, next_y - y - n
+            # Two blocks can share words in a text; these count once.
+            matches.append(common_words(a[x + n : next_x], b[y + n : next_y]) if min(gaps) > 0 else min(*gaps, 0))
+            misses.append(max(gaps) - matches[-1])
         parts = [(0, len(chain) - 1)]
         while parts:
             i, j = parts.pop()
-            passage = align_ends(points[chain[i]], points[chain[j]], sum(matches[i:j]))
-            if passage[1] - passage[0] < least_words:
+            (x, y, _), (last_x, last_y, n) = chain[i], chain[j]
+            left, more = extension(a[:x][::-1], b[:y][::-1])
+            right, most = extension(a[last_x + n :], b[last_y + n :])
+            start, end, other_start, other_end = x - left, last_x + n + right, y - left, last_y + n + right
+            longest = max(end - start, other_end - other_start)
+            if longest < least_words:
                 continue
-            if passage[4] >= least_similarity:
-                found.append(passage)
+            same = sum(block[2] for block in chain[i : j + 1]) + sum(matches[i:j]) + more + most
+            if same >= least_similarity * longest:
+                found.append((start, end, other_start, other_end, min(1.0, same / longest)))
             elif i < j:
                 worst = max(range(i, j), key=misses.__getitem__)
                 parts += [(i, worst), (worst + 1, j)]
     return found
 
 
-def shared_points(seeds: list[dict]) -> list[dict]:
-    """Points of two texts from the places of their shared ``seeds``.  The n-th
-    occurrence in one meets the n-th in the other, or the last if it has fewer."""
-    return [
-        {**spot, **{f"other_{k}": v for k, v in others[min(n, len(others) - 1)].items()}}
-        for spots, others in ((seed["spots"], seed["others"]) for seed in seeds)
-        for n, spot in enumerate(map(dict, spots))
-    ]
-
-
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Passages that documents share with others.
 
     ``docs`` has ``doc_key`` (unique but for repeated rows) and ``text``.  Returns
     ``doc_key``, ``other_key``, the places of the passage in both, in words
     (``start``, ``end``, ``other_start``, ``other_end``), and ``similarity``, the
-    share of its words that match in order.  Each document is compared with the
-    first that has a seed of its, by key, and the first with the last.  Case
-    doesn't count; null texts and those of fewer than five words share nothing,
-    and repeated rows are one document.
+    share of its words that match in order.  Each passage has a row for either
+    document.  Case doesn't count; null texts and those of fewer than five words
+    share nothing, and repeated rows are one document.
     """
     seeds = settle(text_seeds(docs), "seeds")
-    ends = seeds.groupBy("seed").agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last")).where("first <> last")
-    spots = F.sort_array(F.collect_list(F.struct("at", "lead", "words"))).alias("spots")
-    shared = settle(seeds.join(ends, "seed").groupBy("seed", "doc_key", "first", "last").agg(spots), "shared-seeds")
-    others = shared.where("doc_key in (first, last)").select("seed", F.col("doc_key").alias("other_key"), F.col("spots").alias("others"))
-    led = shared.withColumn("other_key", F.when(F.col("doc_key") == F.col("first"), F.col("last")).otherwise(F.col("first")))
-    pairs = led.join(others, ["seed", "other_key"]).groupBy("doc_key", "other_key")
-    pairs = pairs.agg(F.collect_list(F.struct("spots", "others")).alias("seeds"))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = settle(candidates(seeds), "candidates")
+    words = seeds.select("doc_key", "words").dropDuplicates(["doc_key"])
+    texts = pairs.join(words, "doc_key").join(words.toDF("other_key", "other_words"), "other_key")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (key, other, *passage)
-                for key, other, seeds in zip(*(batch.column(i).to_pylist() for i in range(3)))
-                for passage in chained_passages(shared_points(seeds), least_words, least_similarity)
-            ]
+            rows = []
+            for key, other, own, others in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                for start, end, other_start, other_end, similarity in common_passages(own, others, least_words, least_similarity):
+                    if end - start >= least_words:
+                        rows.append((key, other, start, end, other_start, other_end, similarity))
+                    if other_end - other_start >= least_words:
+                        rows.append((other, key, other_start, other_end, start, end, similarity))
             kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
     names = ["doc_key", "other_key", "start", "end", "other_start", "other_end", "similarity"]
     schema = "doc_key long, other_key long, start int, end int, other_start int, other_end int, similarity double"
-    return pairs.mapInArrow(chain, schema)
+    return texts.select("doc_key", "other_key", "words", "other_words").mapInArrow(compare, schema)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
@@ -275,11 +318,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     texts included, are untouched."""
     keyed = docs.withColumn("doc_key", row_key())
     passages = settle(shared_passages(keyed), "passages")
-    own = passages.where("doc_key > other_key").select("doc_key", F.struct("start", "end").alias("span"))
-    others = passages.where("doc_key < other_key").select(
-        F.col("other_key").alias("doc_key"), F.struct(F.col("other_start").alias("start"), F.col("other_end").alias("end")).alias("span")
-    )
-    spans = own.unionByName(others).groupBy("doc_key").agg(F.collect_set("span").alias("spans"))
+    later = passages.where("doc_key > other_key").select("doc_key", F.struct("start", "end").alias("span"))
+    spans = later.groupBy("doc_key").agg(F.collect_set("span").alias("spans"))
 
     @F.pandas_udf("string")
     def cut(texts, spans):

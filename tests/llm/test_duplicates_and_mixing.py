@@ -98,6 +98,16 @@ def test_edited_passages_are_found_and_one_copy_stays(spark):
     assert sum(passage[5] in (r.text or "").split() for r in kept) == 1
 
 
+def test_short_and_edited_passages_are_found(spark):
+    rng, rows = random.Random(17), []
+    for i in range(0, 400, 2):
+        passage = prose(rng, 51 if i < 200 else 60).split()
+        edited = [prose(rng, 1) if i >= 200 and n % 10 == 5 else word for n, word in enumerate(passage)]
+        rows += [(i + k, f"{prose(rng, 70)} {' '.join(p)} {prose(rng, 70)}") for k, p in enumerate((passage, edited))]
+    got = {r.doc_key for r in shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect()}
+    assert len([k for k in got if k < 200]) == 200 and len([k for k in got if k >= 200]) >= 190
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(13)
     rows = [(i, prose(rng, rng.randint(1, 40)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
