@@ -108,6 +108,17 @@ def test_short_and_edited_passages_are_found(spark):
     assert len([k for k in got if k < 200]) == 200 and len([k for k in got if k >= 200]) >= 190
 
 
+def test_passages_are_found_though_earlier_documents_have_parts(spark):
+    rng, rows = random.Random(19), []
+    for i in range(0, 80, 4):
+        passage = prose(rng, 60).split()
+        parts = passage[:35], passage, passage, passage[-35:]
+        for key, part in zip((i, 1000 + i, 1001 + i, i + 1), parts):
+            rows.append((key, f"{prose(rng, 50)} {' '.join(part)} {prose(rng, 50)}"))
+    got = {(r.doc_key, r.other_key) for r in shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect()}
+    assert got == {pair for i in range(1000, 1080, 4) for pair in ((i, i + 1), (i + 1, i))}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(13)
     rows = [(i, prose(rng, rng.randint(1, 40)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
