@@ -15,7 +15,8 @@ so the accepted band of each figure belongs to a group of documents: those of
 one recorded language (where it is missing, of one script) and of one length
 class, which doubles from class to class.  Bands are centred on the group's
 median and are as wide as a multiple of its typical deviation, both taken over
-all documents.
+all documents.  A group of few documents takes those of the nearest length classes
+of its language in as well.
 
 Plain counts of words, symbols, repeated lines and repeated word windows
 come with the measurement; very short and very repetitive texts fail on
@@ -29,6 +30,7 @@ import os
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cargolake.llm.tables import map_texts, read_corpus, settle
 
@@ -50,6 +52,8 @@ FIGURES = ("chars_per_token", "byte_share", "token_entropy")
 # Least half-width of each figure's band; it keeps a very uniform group from
 # rejecting documents over differences that mean nothing.
 LEAST_WIDTH = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.01}
+# Documents that a band comes from, at least.
+ENOUGH = 50
 # Code-point ranges of the scripts that are told apart, first and last letter.
 SCRIPTS = {
     "latin": (0x41, 0x24F),
@@ -183,28 +187,41 @@ def measure_documents(docs: DataFrame, tokenizer_model: str, keep_text: bool = F
     return map_texts(docs, "text", MEASURES, start, keep_text)
 
 
+def band_sources(sound: DataFrame) -> DataFrame:
+    """(fertility_group, language, length): the length classes whose documents make
+    the bands of each group, its own and the nearest until they are ``ENOUGH``.
+    Languages with fewer documents have none."""
+    sizes = sound.groupBy("fertility_group", "language", "length").count()
+    near = sizes.select("fertility_group", "language", F.col("length").alias("own")).join(sizes.drop("fertility_group"), "language")
+    group = Window.partitionBy("fertility_group")
+    nearer = group.orderBy("apart").rangeBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("apart", F.abs(F.col("length") - F.col("own")))
+    near = near.withColumns({"nearer": F.coalesce(F.sum("count").over(nearer), F.lit(0)), "all": F.sum("count").over(group)})
+    return near.where((F.col("nearer") < ENOUGH) & (F.col("all") >= ENOUGH)).select("fertility_group", "language", "length")
+
+
 def judge_fertility(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, width: float = 8.0) -> DataFrame:
     """Add ``base_failed``, ``fertility_group``, ``out_of_band`` and ``kept``.
 
     ``measured`` comes from ``measure_documents`` and has a column ``lang``.
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` percent of them in repeated windows.  Bands come
-    from all documents of the group that pass those rules: median plus or
-    minus ``width`` times the median deviation.  A group without such documents
+    from all documents of the group that pass those rules, and of the nearest
+    length classes while these are few: median plus or minus ``width`` times the
+    median deviation.  A language with fewer than ``ENOUGH`` such documents
     rejects none by its bands.
     """
+    language = F.coalesce(F.concat(F.lit("lang:"), "lang"), F.concat(F.lit("script:"), "script"))
+    length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = measured.withColumns(
         {
             "base_failed": failed,
-            "fertility_group": F.concat_ws(
-                "/",
-                F.coalesce(F.concat(F.lit("lang:"), "lang"), F.concat(F.lit("script:"), "script")),
-                F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("string"),
-            ),
+            "fertility_group": F.concat_ws("/", language, length.cast("string")),
         }
     )
-    sound = judged.where(~F.col("base_failed"))
+    sound = judged.where(~F.col("base_failed")).select("fertility_group", language.alias("language"), length.alias("length"), *FIGURES)
+    sound = sound.drop("fertility_group").join(band_sources(sound), ["language", "length"])
     medians = sound.groupBy("fertility_group").agg(*(F.percentile_approx(c, 0.5, 1000).alias(f"{c}_mid") for c in FIGURES))
     apart = sound.join(medians, "fertility_group").groupBy("fertility_group")
     widths = apart.agg(

@@ -116,3 +116,13 @@ def test_quality_measures(spark):
     assert counts[:6] == [(7, 7, 0, 0, 6), (4, 12, 0, 2, 0), (3, 4, 2, 0, 0), (0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (2, 2, 0, 0, 0)]
     assert counts[6][0] == counts[6][4] == 100 and all(r.base_failed and not r.kept for r in got)
     assert measure_documents(docs.limit(0), default_tokenizer()).count() == 0
+
+
+def test_bands_of_few_documents_come_from_their_neighbours(spark):
+    # (lang, n_tokens, chars_per_token) of documents made up for the test.
+    rows = [("en", 300, 4 + i % 5 / 10) for i in range(60)] + [("en", 9000, 1.0), ("en", 5000, 4.1), ("en", 5000, 4.2), ("fi", 300, 2.0), ("fi", 300, 2.2)]
+    measured = spark.createDataFrame(rows, "lang string, n_tokens int, chars_per_token double").selectExpr(
+        "*", "200 n_words", "0 n_repeat_words", "0D byte_share", "0.9D token_entropy", "'latin' script"
+    )
+    rejected = judge_fertility(measured).where("not kept").collect()
+    assert [(r.lang, r.n_tokens, r.out_of_band) for r in rejected] == [("en", 9000, ["chars_per_token"])]
