@@ -21,11 +21,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.plans import analytics_jobs, scan_jobs, shipment_jobs, upload_jobs
+from cargolake.plans import analytics_jobs, billing_jobs, network_jobs, scan_jobs, shipment_jobs, upload_jobs
 from cargolake.session import build_session
 from cargolake.sources.files import ingest_shipment_csv
 
-JOB_MODULES = (shipment_jobs, scan_jobs, upload_jobs, analytics_jobs)
+JOB_MODULES = (shipment_jobs, scan_jobs, upload_jobs, billing_jobs, network_jobs, analytics_jobs)
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -501,15 +501,14 @@ def daily_deliveries(events: DataFrame) -> DataFrame:
 def rolling_delays_by_city(events: DataFrame, days: int = 7) -> DataFrame:
     """Delayed scans per city and day, with the trailing ``days``-day sum.
 
-    Each scan counts once, with the values of its first delivered copy; the
-    status filter runs in the Parquet scan.  Scans are counted per (city,
+    Each scan counts once, with the values of the first copy that names a
+    city; the filters run in the Parquet scan.  Scans are counted per (city,
     day) first; the window then runs over those
     daily counts, a few hundred rows per city.
     """
-    delayed = events.where(F.col("status") == F.lit(DELAYED))
+    delayed = events.where((F.col("status") == F.lit(DELAYED)) & F.col("city").isNotNull())
     daily = (
         distinct_scans(delayed)
-        .where(F.col("city").isNotNull())
         .groupBy("city", F.to_date("event_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("delayed_day"))
     )
@@ -784,12 +783,11 @@ FROM d GROUP BY 1, 2
 
 ROLLING_7DAY_DELAYS_BY_CITY_SQL = """
 WITH scans AS (
-  SELECT event_id, arg_min({'city': city, 't': event_time, 'status': status}, received_at) AS v
-  FROM parcel_events GROUP BY event_id
+  SELECT event_id, arg_min({'city': city, 't': event_time}, received_at) AS v
+  FROM parcel_events WHERE status = 'Delayed' AND city IS NOT NULL GROUP BY event_id
 ),
 daily AS (
-  SELECT v.city AS city, CAST(v.t AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS delayed_day
-  FROM scans WHERE v.status = 'Delayed' AND v.city IS NOT NULL GROUP BY 1, 2
+  SELECT v.city AS city, CAST(v.t AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS delayed_day FROM scans GROUP BY 1, 2
 )
 SELECT city, day, delayed_day,
        CAST(sum(delayed_day) OVER (PARTITION BY city ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS delayed_7d

@@ -172,7 +172,9 @@ def first_scans(events: DataFrame) -> DataFrame:
     return events.groupBy("package_id").agg(F.min("event_time").alias("first_scan_at"))
 
 
-def price_as_of_first_scan(shipments: DataFrame, events: DataFrame, periods: DataFrame) -> DataFrame:
+def price_as_of_first_scan(
+    shipments: DataFrame, events: DataFrame, periods: DataFrame, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Price every shipment row with the rate in force at its first scan.
 
     Scans are reduced to one row per parcel before the join, so the
@@ -180,7 +182,7 @@ def price_as_of_first_scan(shipments: DataFrame, events: DataFrame, periods: Dat
     are a small dimension: a broadcast join on region with the range test
     valid_from <= t < valid_to as a join condition.
     """
-    priced = shipments.select("package_id", "region", "shipping_cost").join(
+    priced = shipments.select("package_id", "region", "shipping_cost", *extra_columns).join(
         first_scans(events), "package_id", "left"
     )
     p = bounded_broadcast(periods).alias("p")
@@ -196,6 +198,7 @@ def price_as_of_first_scan(shipments: DataFrame, events: DataFrame, periods: Dat
         F.col("s.shipping_cost").alias("base_rate"),
         F.col("p.fuel_surcharge").alias("fuel_surcharge"),
         (F.col("s.shipping_cost") + F.col("p.fuel_surcharge")).alias("total_invoice"),
+        *extra_columns,
     )
 
 

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.operators import pricing, quality, regions, reports
+from cargolake.operators import cleaning, pricing, quality, regions, reports
 from cargolake.plans.context import JobContext
 from cargolake.plans.federation import rates_from_catalog
+from cargolake.session import checkpoint_root
 
 
 def delayed_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +106,7 @@ def invoice_run(spark: SparkSession, data_dir: str, rates_table: str | None = No
     shipments = ctx.table("shipment_history")
     rates = rates_from_catalog(spark, *rates_table.split(".", 1)) if rates_table else ctx.table("fuel_index")
     # The run bills and accounts at the same rates, even if the database changes meanwhile.
+    checkpoint_root(spark)
     rates = rates.checkpoint()
     ctx.write(pricing.invoice_lines(shipments, rates), "invoice_lines")
     outcomes = pricing.invoice_outcomes(shipments, rates)
@@ -181,3 +183,14 @@ def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     raw = quality.raw_city_names(ctx.table("shipment_history"), ctx.table("parcel_events"))
     return quality.city_name_matches(raw, ctx.table("cities"))
+
+
+def clean_shipment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per parcel, written as ``clean_shipments``; rows that can't be
+    cleaned go to ``shipment_quarantine`` as they came, with the reason."""
+    ctx = JobContext(spark, data_dir)
+    checkpoint_root(spark)
+    repaired = cleaning.repair_rows(ctx.table("shipment_history"), ctx.table("cities"), _region_map(ctx))
+    parcels = cleaning.clean_parcels(repaired).checkpoint()
+    ctx.write(cleaning.quarantine(repaired, parcels), "shipment_quarantine")
+    return ctx.write(parcels.where(F.col("clean").isNotNull()).select("clean.*"), "clean_shipments")

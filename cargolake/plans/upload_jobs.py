@@ -63,3 +63,11 @@ def shipment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = table.where(F.col("outcome") == uploads.LOADED)
     merged = uploads.merge_uploads(ctx.table("shipment_history"), loaded)
     return replace_table_atomically(merged, name, root)
+
+
+def shipment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each uploaded parcel record with its validity period,
+    written as the history table ``shipment_versions``."""
+    ctx = JobContext(spark, data_dir)
+    table = ingest_upload_lines(ctx, ctx.table("shipment_uploads"))
+    return ctx.write(uploads.version_history(table.where(F.col("outcome") == uploads.LOADED)), "shipment_versions")

@@ -36,13 +36,13 @@ def read_scan_feed(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.load(folder)
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
@@ -98,7 +98,7 @@ def start_event_ingest(
             firsts.unpersist()
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
-    return _start(feed.writeStream.foreachBatch(ingest), checkpoint, available_now)
+    return start(feed.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def ingested_events(spark: SparkSession, events_table: str) -> DataFrame:
@@ -141,7 +141,7 @@ def start_status_stream(
         maybe_compact(spark, status_log, batch_id, _fold_status, compact_every)
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
-    return _start(feed.writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return start(feed.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
 def current_status(spark: SparkSession, status_log: str) -> DataFrame:
@@ -185,7 +185,7 @@ def start_hourly_city_scans(
     """Scans and delayed scans per (hour of event_time, city), late scans
     included.  Copies of a scan with the same city are dropped in streaming state;
     every micro-batch writes the new totals of the windows it changed."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
         feed.dropDuplicates(["event_id", "city"])
@@ -199,7 +199,7 @@ def start_hourly_city_scans(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         _append_updates(results_log, _latest_values(HOURLY_KEYS, HOURLY_VALUES), COMPACT_EVERY)
     )
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def hourly_city_scans(spark: SparkSession, results_log: str) -> DataFrame:
@@ -217,7 +217,7 @@ def start_delayed_scans_by_city(
 ) -> StreamingQuery:
     """Running number of distinct delayed scans per city and the latest one.
     Copies of a scan that name different cities count once for each."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
         feed.where(F.col("status") == F.lit(DELAYED))
@@ -228,7 +228,7 @@ def start_delayed_scans_by_city(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         _append_updates(results_log, _latest_values(DELAYED_KEYS, DELAYED_VALUES), COMPACT_EVERY)
     )
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def delayed_scans_by_city(spark: SparkSession, results_log: str) -> DataFrame:
@@ -249,7 +249,7 @@ def start_watermarked_city_scans(
     newest event_time by ``lateness``; a window is emitted once (append mode)
     when the watermark passes its end, and scans older than the watermark are
     dropped.  Copies of a scan within the lateness bound count once."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
         feed.withWatermark("event_time", lateness)
@@ -262,4 +262,4 @@ def start_watermarked_city_scans(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city", "scans", "delayed")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output_folder)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
