@@ -62,6 +62,8 @@ def remember_texts(
     were added.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Each open store holds some megabytes of disk; close it as soon as its task is done.
+    spark.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     files = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(bytes_per_batch)).parquet(source)
     entries = digest_rows(files, digest_bits).groupBy("digest").agg(F.count("*").alias("size"), F.min("place").alias("kept"))
 
