@@ -3,11 +3,10 @@
 A passage that was copied and edited still shares runs of a few words with its
 source.  Of every stretch of such runs one is picked by content (that with the
 smallest hash), so that copies pick the same: these are the seeds.  Two seeds
-that stand close together in several documents make these candidates: a common
-phrase alone doesn't, and a passage has many such pairs, so that it is found
-though parts of it stand elsewhere.  A pair of seeds leads from each document to
-the first that has it and to the one before, by key: very many documents cost a
-few rows for each of them, never a row for each two.
+that stand about as far apart as a passage is long make documents candidates:
+whoever has both, and the words between, has most of the passage too.  A pair of
+seeds leads from each document to the first that has it, by key.  That one stands
+for all others, so very many copies cost a row each, never a row for each two.
 
 Candidates are compared on their whole texts, as short hashes of the words.  The
 stretches that both share are blocks in a plane; a chain is a sequence of blocks
@@ -27,14 +26,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cargolake.llm.tables import read_corpus, row_key, settle, small_batches
 
 RUN = 5
 WINDOW = 8
-# Words between two seeds of a pair, at most.
-REACH = 45
+# Words from one seed of a pair to the other.
+NEAREST, FARTHEST = 10, 46
 LEAST_WORDS = 40
 LEAST_SIMILARITY = 0.8
 # Words that each word of a gap costs a chain: a block is worth its words.
@@ -97,8 +95,8 @@ def text_seeds(docs: DataFrame) -> DataFrame:
 
 
 def seed_pairs(spots: DataFrame) -> DataFrame:
-    """(pair, doc_key) for each two different seeds of a document that stand at
-    most ``REACH`` words apart, given its ``spots`` in order."""
+    """(pair, doc_key) for each two different seeds of a document that stand
+    ``NEAREST`` to ``FARTHEST`` words apart, given its ``spots`` in order."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,28 +104,33 @@ def seed_pairs(spots: DataFrame) -> DataFrame:
                 at = own.values.field("at").to_numpy()
                 seeds = own.values.field("seed").to_numpy().view(np.uint64)
                 pairs = [np.zeros(0, np.uint64)]
-                for step in range(1, min(len(at), REACH + 1)):
-                    near = (at[step:] - at[:-step] <= REACH) & (seeds[step:] != seeds[:-step])
-                    if not near.any() and (at[step:] - at[:-step] > REACH).all():
+                for step in range(1, min(len(at), FARTHEST + 1)):
+                    apart = at[step:] - at[:-step]
+                    if (apart > FARTHEST).all():
                         break
-                    pairs.append((seeds[:-step][near] * MIX) ^ seeds[step:][near])
+                    fit = (apart >= NEAREST) & (apart <= FARTHEST) & (seeds[step:] != seeds[:-step])
+                    pairs.append((seeds[:-step][fit] * MIX) ^ seeds[step:][fit])
                 found = np.unique(np.concatenate(pairs)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), key))], names=["pair", "doc_key"])
 
     return spots.mapInArrow(pair, "pair long, doc_key long")
 
 
+def with_first_holder(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` (``key``, ``doc_key``) whose key several documents have, with the
+    ``first`` of these.  Tasks reduce their rows before the ends of a key meet, so
+    that one in very many documents is no work for a single task."""
+    ends = rows.groupBy(key).agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
+    return rows.join(ends.where("first <> last").select(key, "first"), key)
+
+
 def candidates(seeds: DataFrame) -> DataFrame:
-    """(doc_key, other_key) of documents that share a pair of seeds, the later
-    one first: each with the first that has the pair and with the one before."""
+    """(doc_key, other_key) of documents that share a pair of seeds: each with the
+    first one that has the pair."""
     spots = seeds.select("doc_key", F.explode("seeds").alias("spot")).select("doc_key", "spot.at", "spot.seed")
-    holders = Window.partitionBy("seed")
-    shared = spots.withColumns({"first": F.min("doc_key").over(holders), "last": F.max("doc_key").over(holders)}).where("first <> last")
-    own = shared.groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
-    in_order = Window.partitionBy("pair").orderBy("doc_key")
-    others = F.array(F.first("doc_key").over(in_order), F.lag("doc_key").over(in_order))
-    pairs = seed_pairs(own).select("doc_key", others.alias("others")).where("others[1] is not null")
-    return pairs.select("doc_key", F.explode("others").alias("other_key")).distinct()
+    own = with_first_holder(spots, "seed").groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
+    pairs = with_first_holder(settle(seed_pairs(own), "seed-pairs"), "pair")
+    return pairs.where("doc_key <> first").select("doc_key", F.col("first").alias("other_key")).distinct()
 
 
 def occurrences(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -237,7 +240,9 @@ def common_passages(a: bytes, b: bytes, least_words: int, least_similarity: floa
 
     A chain that is not similar enough as a whole is parted where it matches
     worst, until its parts are, or are too short.  Parts go on at both ends while
-    words match."""
+    words match.  Equal texts are one passage."""
+    if a == b:
+        return [(0, len(a), 0, len(b), 1.0)]
     blocks, found = common_blocks(a, b), []
     for chain in best_chains(blocks):
         chain = [blocks[i] for i in chain]
@@ -267,13 +272,13 @@ def common_passages(a: bytes, b: bytes, least_words: int, least_similarity: floa
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Passages that documents share with others.
+    """Passages that documents share with an earlier one, by key.
 
     ``docs`` has ``doc_key`` (unique but for repeated rows) and ``text``.  Returns
-    ``doc_key``, ``other_key``, the places of the passage in both, in words
-    (``start``, ``end``, ``other_start``, ``other_end``), and ``similarity``, the
-    share of its words that match in order.  Each passage has a row for either
-    document.  Case doesn't count; null texts and those of fewer than five words
+    ``doc_key``, ``other_key`` (the earlier document, which stands for all that
+    have the passage), the places of the passage in both, in words (``start``,
+    ``end``, ``other_start``, ``other_end``), and ``similarity``, the share of its
+    words that match in order.  Case doesn't count; null texts and those of fewer than five words
     share nothing, and repeated rows are one document.
     """
     seeds = settle(text_seeds(docs), "seeds")
@@ -288,8 +293,6 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_simil
                 for start, end, other_start, other_end, similarity in common_passages(own, others, least_words, least_similarity):
                     if end - start >= least_words:
                         rows.append((key, other, start, end, other_start, other_end, similarity))
-                    if other_end - other_start >= least_words:
-                        rows.append((other, key, other_start, other_end, start, end, similarity))
             kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
@@ -318,7 +321,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     texts included, are untouched."""
     keyed = docs.withColumn("doc_key", row_key())
     passages = settle(shared_passages(keyed), "passages")
-    later = passages.where("doc_key > other_key").select("doc_key", F.struct("start", "end").alias("span"))
+    later = passages.select("doc_key", F.struct("start", "end").alias("span"))
     spans = later.groupBy("doc_key").agg(F.collect_set("span").alias("spans"))
 
     @F.pandas_udf("string")
@@ -331,7 +334,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of documents that share a passage, and where it stands in both."""
+    """Documents with a passage that another has too: the document that stands for
+    the passage, and where it is in both."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", row_key().alias("doc_key"))
     passages = shared_passages(docs)
     ids = docs.select("doc_key", "doc_id").distinct()

@@ -90,7 +90,7 @@ def test_edited_passages_are_found_and_one_copy_stays(spark):
     rows += [(i, prose(rng, 120)) for i in range(3, 8)] + [(8, None), (9, ""), (3, "few words")]
     docs = spark.createDataFrame([(k, k, t) for k, t in rows], "doc_key long, doc_id long, text string")
     got = shared_passages(docs).collect()
-    assert {(r.doc_key, r.other_key) for r in got} == {(1, 2), (2, 1)}
+    assert {(r.doc_key, r.other_key) for r in got} == {(2, 1)}
     assert all(r.similarity >= 0.8 and r.end - r.start >= 80 for r in got)
     kept = remove_passages(docs.select("doc_id", "text")).collect()
     changed = Counter((r.doc_id, r.text) for r in kept) - Counter(rows)
@@ -104,7 +104,8 @@ def test_short_and_edited_passages_are_found(spark):
         passage = prose(rng, 51 if i < 200 else 60).split()
         edited = [prose(rng, 1) if i >= 200 and n % 10 == 5 else word for n, word in enumerate(passage)]
         rows += [(i + k, f"{prose(rng, 70)} {' '.join(p)} {prose(rng, 70)}") for k, p in enumerate((passage, edited))]
-    got = {r.doc_key for r in shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect()}
+    found = shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect()
+    got = {key for r in found for key in (r.doc_key, r.other_key)}
     assert len([k for k in got if k < 200]) == 200 and len([k for k in got if k >= 200]) >= 190
 
 
@@ -116,7 +117,7 @@ def test_passages_are_found_though_earlier_documents_have_parts(spark):
         for key, part in zip((i, 1000 + i, 1001 + i, i + 1), parts):
             rows.append((key, f"{prose(rng, 50)} {' '.join(part)} {prose(rng, 50)}"))
     got = {(r.doc_key, r.other_key) for r in shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect()}
-    assert got == {pair for i in range(1000, 1080, 4) for pair in ((i, i + 1), (i + 1, i))}
+    assert got == {(i + 1, i) for i in range(1000, 1080, 4)}
 
 
 def test_mix_meets_its_targets(spark):
