@@ -67,6 +67,8 @@ def tile(item: list[int], text: list[int], least: int = LEAST_RUN) -> list[int]:
         found = []
         for there, value in run_hashes(text, length):
             for here in places.get(value, ()):
+                if here and there and item[here - 1] == text[there - 1] >= 0:
+                    continue  # part of the longer match that began a word before
                 n = 0
                 while here + n < len(item) and there + n < len(text) and item[here + n] == text[there + n] >= 0:
                     n += 1
@@ -84,10 +86,10 @@ def tile(item: list[int], text: list[int], least: int = LEAST_RUN) -> list[int]:
 class TestItems:
     """A block of test items, ready to be found in documents."""
 
-    def __init__(self, items: list[tuple[int | None, list[str]]], least: int, coverage: float):
+    def __init__(self, items: list[tuple[list[int | None], list[str]]], least: int, coverage: float):
         self.least, self.coverage = least, coverage
         self.numbers = {word: i for i, word in enumerate(sorted({w for _, words in items for w in words}), 1)}
-        self.items = [(item_id, [self.numbers[w] for w in words]) for item_id, words in items]
+        self.items = [(ids, [self.numbers[w] for w in words]) for ids, words in items]
         hashes = [self.seeds(np.array(words)) for _, words in self.items]
         owners = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         places = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
@@ -114,15 +116,18 @@ class TestItems:
         values = self.seeds(words)[known]
         first = np.searchsorted(self.hashes, values)
         shared = self.hashes[np.minimum(first, len(self.hashes) - 1)] == values
-        covered, near = defaultdict(set), defaultdict(set)
-        for at, i, value in zip(known[shared].tolist(), first[shared].tolist(), values[shared]):
-            while i < len(self.hashes) and self.hashes[i] == value:
-                covered[int(self.owners[i])].update(range(self.places[i], self.places[i] + self.least))
-                near[int(self.owners[i])].update(range(at, at + self.least))
-                i += 1
+        covered, near, holders = defaultdict(set), defaultdict(set), {}
+        for at, i, value in zip(known[shared].tolist(), first[shared].tolist(), values[shared].tolist()):
+            if value not in holders:
+                end = int(np.searchsorted(self.hashes, np.uint64(value), "right"))
+                holders[value] = set(self.owners[i:end].tolist())
+                for owner, place in zip(self.owners[i:end].tolist(), self.places[i:end].tolist()):
+                    covered[owner].update(range(place, place + self.least))
+            for owner in holders[value]:
+                near[owner].update(range(at, at + self.least))
         leaks = []
         for item, inside in covered.items():
-            item_id, own = self.items[item]
+            ids, own = self.items[item]
             if len(inside) < self.coverage * len(own):
                 continue
             # Only runs of shared seeds can hold tiles; a mark parts them.
@@ -132,21 +137,23 @@ class TestItems:
                 before = spot
             tiles = tile(own, runs, self.least)
             if sum(tiles) >= self.coverage * len(own):
-                leaks.append({"item_id": item_id, "coverage": sum(tiles) / len(own), "words": sum(tiles), "tiles": len(tiles)})
+                share = {"coverage": sum(tiles) / len(own), "words": sum(tiles), "tiles": len(tiles)}
+                leaks += [{"item_id": item_id, **share} for item_id in ids]
         return sorted(leaks, key=lambda leak: (-leak["coverage"], leak["item_id"] is None, leak["item_id"]))
 
 
 def item_blocks(benchmark: DataFrame, least: int, coverage: float, block_words: int) -> Iterator[TestItems]:
     """The benchmark in blocks; one block at a time is in the driver's memory.
 
-    Equal texts are looked for once, under their smallest id."""
-    distinct = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    Equal texts are looked for once, for all their ids."""
+    ids = F.collect_set(F.struct("item_id")).alias("ids")
+    distinct = benchmark.where("text is not null").groupBy("text").agg(ids)
     items, size = [], 0
     for row in distinct.toLocalIterator():
         words = text_words(row.text)
         if len(words) < least:
             continue
-        items.append((row.item_id, words))
+        items.append(([item.item_id for item in row.ids], words))
         size += len(words)
         if size >= block_words:
             yield TestItems(items, least, coverage)

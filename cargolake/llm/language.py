@@ -42,8 +42,8 @@ class LanguageModel:
 def gram_counts(text: str) -> np.ndarray | None:
     """Damped counts of a text's hashed n-grams; None without a letter."""
     letters = " " + NOT_LETTERS.sub(" ", text.lower()).strip() + " "
-    if len(letters) < 3:
-        return None
+    if not any(map(str.isalpha, letters)):
+        return None  # signs like a half or a raised two count as word characters, too
     raw = np.frombuffer(letters.encode(), dtype=np.uint8)
     counts = np.zeros(DIMENSIONS)
     for start in range(0, len(raw), CHUNK):

@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cargolake.llm.tables import read_corpus, row_key, settle, small_batches
 
@@ -95,42 +96,56 @@ def text_seeds(docs: DataFrame) -> DataFrame:
 
 
 def seed_pairs(spots: DataFrame) -> DataFrame:
-    """(pair, doc_key) for each two different seeds of a document that stand
-    ``NEAREST`` to ``FARTHEST`` words apart, given its ``spots`` in order."""
+    """(pair, doc_key, other_key) for each two seeds of a document that
+    stand ``NEAREST`` to ``FARTHEST`` words apart, given its ``spots`` in order.
+
+    Of the documents in a batch only the first with a pair looks for others
+    elsewhere; the rest have it as ``other_key``, under a ``pair`` of their own.
+    A pair in very many documents so leaves a row in each batch.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pairs, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for key, own in zip(batch.column("doc_key").to_pylist(), batch.column("spots")):
                 at = own.values.field("at").to_numpy()
                 seeds = own.values.field("seed").to_numpy().view(np.uint64)
-                pairs = [np.zeros(0, np.uint64)]
                 for step in range(1, min(len(at), FARTHEST + 1)):
                     apart = at[step:] - at[:-step]
                     if (apart > FARTHEST).all():
                         break
-                    fit = (apart >= NEAREST) & (apart <= FARTHEST) & (seeds[step:] != seeds[:-step])
+                    fit = (apart >= NEAREST) & (apart <= FARTHEST)
                     pairs.append((seeds[:-step][fit] * MIX) ^ seeds[step:][fit])
-                found = np.unique(np.concatenate(pairs)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), key))], names=["pair", "doc_key"])
-
-    return spots.mapInArrow(pair, "pair long, doc_key long")
-
-
-def with_first_holder(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` (``key``, ``doc_key``) whose key several documents have, with the
-    ``first`` of these.  Tasks reduce their rows before the ends of a key meet, so
-    that one in very many documents is no work for a single task."""
-    ends = rows.groupBy(key).agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
-    return rows.join(ends.where("first <> last").select(key, "first"), key)
+                    owners.append(np.full(len(pairs[-1]), key))
+            found, owner = np.concatenate(pairs).view(np.int64), np.concatenate(owners)
+            order = np.lexsort((owner, found))
+            found, owner = found[order], owner[order]
+            leads = np.r_[True, found[1:] != found[:-1]][: len(found)]
+            first = owner[leads][np.cumsum(leads) - 1]
+            links = np.unique(np.stack([owner, first])[:, owner != first], axis=1)
+            none = pa.nulls(int(leads.sum()), pa.int64())
+            columns = [
+                np.r_[found[leads], (links[0].view(np.uint64) * MIX).view(np.int64) ^ links[1]],
+                np.r_[owner[leads], links[0]],
+                pa.chunked_array([none, pa.array(links[1])]).combine_chunks(),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "doc_key", "other_key"])
+
+    return spots.mapInArrow(pair, "pair long, doc_key long, other_key long")
 
 
 def candidates(seeds: DataFrame) -> DataFrame:
     """(doc_key, other_key) of documents that share a pair of seeds: each with the
-    first one that has the pair."""
+    first one that has the pair, at once or by way of the first one of its batch."""
     spots = seeds.select("doc_key", F.explode("seeds").alias("spot")).select("doc_key", "spot.at", "spot.seed")
-    own = with_first_holder(spots, "seed").groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
-    pairs = with_first_holder(settle(seed_pairs(own), "seed-pairs"), "pair")
-    return pairs.where("doc_key <> first").select("doc_key", F.col("first").alias("other_key")).distinct()
+    ends = spots.groupBy("seed").agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
+    shared = spots.join(settle(ends.where("first <> last").select("seed"), "shared-seeds"), "seed", "left_semi")
+    own = shared.groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
+    # In order, so that a repeated task forms the same batches.
+    pairs = seed_pairs(own.sortWithinPartitions("doc_key"))
+    first = F.min("doc_key").over(Window.partitionBy("pair"))
+    met = pairs.select("doc_key", F.coalesce("other_key", first).alias("other_key"))
+    return met.where("doc_key <> other_key").distinct()
 
 
 def occurrences(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,6 +286,19 @@ def common_passages(a: bytes, b: bytes, least_words: int, least_similarity: floa
     return found
 
 
+def fewest_passages(found: list[tuple]) -> list[tuple]:
+    """As few of ``found`` as cover the same words of the first text.  A text that
+    repeats itself shares the same passage at every place."""
+    kept, reached, farthest = [], -1, None
+    for passage in sorted(found):
+        if farthest and passage[0] > reached:
+            kept.append(farthest)
+            reached, farthest = farthest[1], None
+        if passage[1] > max(reached, farthest[1] if farthest else -1):
+            farthest = passage
+    return kept + [farthest] * bool(farthest)
+
+
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Passages that documents share with an earlier one, by key.
 
@@ -278,7 +306,9 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_simil
     ``doc_key``, ``other_key`` (the earlier document, which stands for all that
     have the passage), the places of the passage in both, in words (``start``,
     ``end``, ``other_start``, ``other_end``), and ``similarity``, the share of its
-    words that match in order.  Case doesn't count; null texts and those of fewer than five words
+    words that match in order.  What lies within another passage of the same
+    document is left out, so rows grow with the texts, not with the number of
+    documents that share them.  Case doesn't count; null texts and those of fewer than five words
     share nothing, and repeated rows are one document.
     """
     seeds = settle(text_seeds(docs), "seeds")
@@ -290,15 +320,18 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_simil
         for batch in batches:
             rows = []
             for key, other, own, others in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                for start, end, other_start, other_end, similarity in common_passages(own, others, least_words, least_similarity):
-                    if end - start >= least_words:
-                        rows.append((key, other, start, end, other_start, other_end, similarity))
+                found = common_passages(own, others, least_words, least_similarity)
+                found = fewest_passages([passage for passage in found if passage[1] - passage[0] >= least_words])
+                rows += [(key, other, *passage) for passage in found]
             kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
     names = ["doc_key", "other_key", "start", "end", "other_start", "other_end", "similarity"]
     schema = "doc_key long, other_key long, start int, end int, other_start int, other_end int, similarity double"
-    return texts.select("doc_key", "other_key", "words", "other_words").mapInArrow(compare, schema)
+    found = texts.select("doc_key", "other_key", "words", "other_words").mapInArrow(compare, schema)
+    in_order = Window.partitionBy("doc_key").orderBy("start", F.desc("end"), "other_key", "other_start", "other_end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", reached).where("reached is null or end > reached").drop("reached")
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -11,7 +11,7 @@ import xxhash
 from cargolake.llm.components import connected_components
 from cargolake.llm.fingerprints import close_fingerprints, near_duplicate_groups
 from cargolake.llm.mixing import mix_sources
-from cargolake.llm.passages import remove_passages, shared_passages
+from cargolake.llm.passages import fewest_passages, remove_passages, shared_passages
 from cargolake.llm.repeats import LENGTH, remove_repeats
 
 
@@ -120,6 +120,25 @@ def test_passages_are_found_though_earlier_documents_have_parts(spark):
     assert got == {(i + 1, i) for i in range(1000, 1080, 4)}
 
 
+def test_fewest_passages_cover_all_words():
+    rng = random.Random(23)
+    for _ in range(200):
+        found = [(a, a + rng.randint(1, 12)) for a in rng.choices(range(40), k=rng.randint(0, 15))]
+        kept = fewest_passages(found)
+        covered = lambda spans: {word for a, b in spans for word in range(a, b)}
+        assert covered(kept) == covered(found) and set(kept) <= set(found)
+    assert len(fewest_passages([(i, i + 50) for i in range(1000)])) <= 2 * 1050 // 50
+
+
+def test_repetitive_texts_and_many_copies_give_few_rows(spark):
+    rng = random.Random(29)
+    passage = prose(rng, 60)
+    rows = [(i, f"{prose(rng, 40)} {passage} {prose(rng, 40)}") for i in range(1200)] + [(i, "again " * 3000) for i in (2000, 2001)]
+    rows += [(2002, "again " * 2000 + passage)]
+    got = Counter(r.doc_key for r in shared_passages(spark.createDataFrame(rows, "doc_key long, text string")).collect())
+    assert set(range(1, 1200)) <= set(got) and {2001, 2002} <= set(got) and max(got.values()) <= 3
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(13)
     rows = [(i, prose(rng, rng.randint(1, 40)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
