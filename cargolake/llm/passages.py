@@ -138,8 +138,8 @@ def candidates(seeds: DataFrame) -> DataFrame:
     """(doc_key, other_key) of documents that share a pair of seeds: each with the
     first one that has the pair, at once or by way of the first one of its batch."""
     spots = seeds.select("doc_key", F.explode("seeds").alias("spot")).select("doc_key", "spot.at", "spot.seed")
-    ends = spots.groupBy("seed").agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
-    shared = spots.join(settle(ends.where("first <> last").select("seed"), "shared-seeds"), "seed", "left_semi")
+    holders = seeds.select(F.explode(F.array_distinct("seeds.seed")).alias("seed")).groupBy("seed").count()
+    shared = spots.join(settle(holders.where("count > 1").select("seed"), "shared-seeds"), "seed", "left_semi")
     own = shared.groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("at", "seed"))).alias("spots"))
     # In order, so that a repeated task forms the same batches.
     pairs = seed_pairs(own.sortWithinPartitions("doc_key"))
