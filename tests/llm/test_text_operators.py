@@ -69,6 +69,36 @@ def test_asides_within_a_text_cost_none_of_it(frame):
     assert main_text(page, {}) == f"A title of words\n{long}\nThe last words of it."
 
 
+LONG = "word " * 40 + "end"
+WHOLE_TEXTS = {
+    "list": ("<h1>A title</h1><ul>" + "<li>Milk</li>" * 8 + f"</ul><p>{LONG}</p>", ["A title", *["Milk"] * 8, LONG]),
+    "picture": (f"<h1>Title</h1><figure><img src=x><figcaption>A cap</figcaption></figure><p>{LONG}", ["Title", "A cap", LONG]),
+    "table": (f"<p>{LONG}</p><table>" + "<tr><td>1<td>2" * 30 + "</table><p>The end</p>", [LONG, *["1", "2"] * 30, "The end"]),
+    "code at the end": (f"<p>{LONG}</p><pre>x = 1\ny</pre>", [LONG, "x = 1 y"]),
+    "no spaces": ("<h1>标题</h1><p>" + "中文文本没有空格" * 9 + "</p><p>第二段也要留下来。", ["标题", "中文文本没有空格" * 9, "第二段也要留下来。"]),
+    "paragraph advert": (f'<h1>A title</h1><p class="ad">Buy now<p>{LONG}</p>', ["A title", LONG]),
+    "open advert": (f'<p>{LONG}</p><div class="ad">Buy <p>now', [LONG]),
+}
+
+
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize("case", WHOLE_TEXTS)
+def test_all_kinds_of_blocks_stay(frame, case):
+    body, want = WHOLE_TEXTS[case]
+    page = f"<body><nav><a>Home</a></nav><{frame}>{body}</{frame}><footer>All rights</footer></body>"
+    assert main_text(page, {"article": -40.0, "/article": -40.0, "p": -0.1}) == "\n".join(want)
+
+
+def test_list_items_that_are_adverts_end_with_the_next():
+    page = f'<article><h1>Title</h1><ul><li class="social">Share<li>{LONG}</ul></article>'
+    assert main_text(page, {}) == f"Title\n{LONG}"
+
+
+def test_menus_without_a_mark_are_left_out():
+    menu = "<ul>" + "<li><a href=x>One more page</a></li>" * 9 + "</ul>"
+    assert main_text(f"<body>{menu}<div><h1>Title</h1><p>{LONG}</p></div>{menu}</body>", {}) == f"Title\n{LONG}"
+
+
 def test_reordered_items_are_leaks(spark):
     a, b = "one two three four five six", "seven eight nine ten eleven twelve"
     assert tile(list(range(12)), [6, 7, 8, 9, 10, 11, 99, 0, 1, 2, 3, 4, 5]) == [6, 6]
