@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolake.session import apply_runtime_defaults
-from cargolake.sources.catalog import save_table
+from cargolake.sources.catalog import save_table, table_provider
 from cargolake.sources.tables import read_table
 
-# Settings that override where jobs keep their tables, which catalog
-# namespace they use and the table format they write (for example an open
-# table format whose connector the cluster provides).
+# Settings that override where jobs keep their tables and which catalog
+# namespace they use.
 OUTPUT_ROOT_CONF = "spark.cargolake.output.root"
 NAMESPACE_CONF = "spark.cargolake.namespace"
-PROVIDER_CONF = "spark.cargolake.table.provider"
 DEFAULT_NAMESPACE = "shipping"
-DEFAULT_PROVIDER = "parquet"
 
 
 class JobContext:
@@ -50,5 +47,5 @@ class JobContext:
             f"{self.namespace}.{table}",
             location=self.table_location(table),
             partition_by=partition_by,
-            provider=self.spark.conf.get(PROVIDER_CONF, DEFAULT_PROVIDER),
+            provider=table_provider(self.spark),
         )

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolake.functions.columns import DELAYED
+from cargolake.plans.scan_jobs import upsert_current_status
 from cargolake.schemas import PARCEL_EVENTS
 from cargolake.session import apply_runtime_defaults
-from cargolake.streaming.sinks import BATCH_COLUMN, maybe_compact, path_exists, read_folded, write_batch
+from cargolake.sources.catalog import replace_table_atomically
+from cargolake.streaming.sinks import path_exists
 
 EVENT_COLUMNS = [f.name for f in PARCEL_EVENTS.fields]
 
@@ -23,9 +25,6 @@ EVENT_COLUMNS = [f.name for f in PARCEL_EVENTS.fields]
 # spills to local disk and checkpoints incrementally, instead of the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Fold a merge-on-read log into a snapshot after every this many batches.
-COMPACT_EVERY = 20
-
 
 def read_scan_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The scan feed as a stream, schema declared (never inferred)."""
@@ -106,85 +105,63 @@ def ingested_events(spark: SparkSession, events_table: str) -> DataFrame:
     return spark.read.parquet(events_table).select(*EVENT_COLUMNS)
 
 
-def _status_key():
-    """Latest scan first by event_time, then event_id; among copies of that
-    scan the earliest delivered one supplies status and city."""
-    return F.struct("event_time", "event_id", "first_copy", "status", "city")
-
-
-def _fold_status(rows: DataFrame) -> DataFrame:
-    """One row per parcel: its latest scan (idempotent)."""
-    latest = rows.groupBy("package_id").agg(F.max(_status_key()).alias("s"))
-    return latest.select("package_id", "s.*")
-
-
 def start_status_stream(
     spark: SparkSession,
     feed_folder: str,
-    status_log: str,
+    status_table: str,
+    versions_root: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Maintain the current status per parcel from the feed.
+    """Maintain the catalog table ``status_table`` with each parcel's latest scan.
 
-    Each micro-batch upserts its latest scan per parcel into the status log;
-    the current status is the latest scan per parcel across the log (by
-    event_time, then event_id), so a late old scan never replaces a newer
-    one and the result does not depend on batch boundaries.
+    Every micro-batch is merged into it as a batch load would be (see
+    :func:`cargolake.plans.scan_jobs.upsert_current_status`), so late old scans
+    and replayed batches change nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("first_copy", -F.unix_micros("received_at"))
-        write_batch(_fold_status(keyed), status_log, batch_id)
-        maybe_compact(spark, status_log, batch_id, _fold_status, compact_every)
+        upsert_current_status(batch.sparkSession, status_table, batch, versions_root)
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     return start(feed.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
-def current_status(spark: SparkSession, status_log: str) -> DataFrame:
-    """Fold the status log into one row per parcel (its latest scan)."""
-    folded = read_folded(spark, status_log, _fold_status)
-    return folded.select("package_id", "status", "city", "event_time", "event_id")
-
-
-def _latest_values(keys: list[str], values: list[str]):
-    """Fold for update-mode logs: the value written last for each key."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        folded = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
-        )
-        return folded.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], BATCH_COLUMN)
+def published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a table that a stream publishes."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
-    return fold
 
+def current_status(spark: SparkSession, status_table: str) -> DataFrame:
+    """One row per parcel: its latest scan so far."""
+    return published(spark, status_table).drop("received_at")
 
-def _append_updates(path: str, fold, every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-        maybe_compact(batch.sparkSession, path, batch_id, fold, every)
 
-    return write
+def _start_totals(
+    totals: DataFrame, table: str, versions_root: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Publish all of a streaming aggregation's totals as ``table`` after each batch."""
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table_atomically(batch, table, versions_root)
 
-HOURLY_KEYS, HOURLY_VALUES = ["window_start", "city"], ["scans", "delayed"]
-DELAYED_KEYS, DELAYED_VALUES = ["city"], ["delayed", "last_delayed_at"]
+    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
 
 def start_hourly_city_scans(
     spark: SparkSession,
     feed_folder: str,
-    results_log: str,
+    totals_table: str,
+    versions_root: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Scans and delayed scans per (hour of event_time, city), late scans
-    included.  Copies of a scan with the same city are dropped in streaming state;
-    every micro-batch writes the new totals of the windows it changed."""
+    included, as catalog table ``totals_table``.  Copies of a scan with the same
+    city are dropped in streaming state."""
     use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
@@ -196,27 +173,21 @@ def start_hourly_city_scans(
         )
         .select(F.col("w.start").alias("window_start"), "city", "scans", "delayed")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _append_updates(results_log, _latest_values(HOURLY_KEYS, HOURLY_VALUES), COMPACT_EVERY)
-    )
-    return start(writer, checkpoint, available_now)
-
-
-def hourly_city_scans(spark: SparkSession, results_log: str) -> DataFrame:
-    """Current hourly counts folded from the update log."""
-    return read_folded(spark, results_log, _latest_values(HOURLY_KEYS, HOURLY_VALUES)).drop(BATCH_COLUMN)
+    return _start_totals(counts, totals_table, versions_root, checkpoint, available_now)
 
 
 def start_delayed_scans_by_city(
     spark: SparkSession,
     feed_folder: str,
-    results_log: str,
+    totals_table: str,
+    versions_root: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running number of distinct delayed scans per city and the latest one.
-    Copies of a scan that name different cities count once for each."""
+    """Running number of distinct delayed scans per city and the latest one, as
+    catalog table ``totals_table``.  Copies of a scan that name different cities
+    count once for each."""
     use_rocksdb(spark)
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     counts = (
@@ -225,15 +196,7 @@ def start_delayed_scans_by_city(
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("delayed"), F.max("event_time").alias("last_delayed_at"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _append_updates(results_log, _latest_values(DELAYED_KEYS, DELAYED_VALUES), COMPACT_EVERY)
-    )
-    return start(writer, checkpoint, available_now)
-
-
-def delayed_scans_by_city(spark: SparkSession, results_log: str) -> DataFrame:
-    """Current running counts folded from the update log."""
-    return read_folded(spark, results_log, _latest_values(DELAYED_KEYS, DELAYED_VALUES)).drop(BATCH_COLUMN)
+    return _start_totals(counts, totals_table, versions_root, checkpoint, available_now)
 
 
 def start_watermarked_city_scans(

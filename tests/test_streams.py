@@ -66,39 +66,40 @@ def test_event_ingest_keeps_each_scan_once_across_restarts(spark, run_dir):
     assert got[3].received_at == _ts(6.2)
 
 
-def test_status_stream_ignores_late_old_scans(spark, run_dir):
-    log, ckpt = os.path.join(run_dir, "status"), os.path.join(run_dir, "ckpt")
-    for i, rows in enumerate(FEED):
-        _write_feed_file(spark, os.path.join(run_dir, "feed"), i, rows)
-        scan_streams.start_status_stream(spark, _feed_glob(run_dir), log, ckpt).awaitTermination()
-    _drop_last_commit(ckpt)
-    scan_streams.start_status_stream(spark, _feed_glob(run_dir), log, ckpt).awaitTermination()
-    got = {r.package_id: (r.status, r.city, r.event_id) for r in scan_streams.current_status(spark, log).collect()}
-    assert got == {"P1": ("Delivered", "C", 4), "P2": ("Delayed", None, 6)}
+def _table() -> str:
+    return f"shipping.stream_{uuid.uuid4().hex[:8]}"
 
 
-def test_status_snapshots_give_the_same_answer(spark, run_dir):
-    log, ckpt = os.path.join(run_dir, "status"), os.path.join(run_dir, "ckpt")
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_status_stream_ignores_late_old_scans(spark, run_dir, files_per_batch):
+    table, root, ckpt = _table(), os.path.join(run_dir, "it's versions"), os.path.join(run_dir, "ckpt")
     for i, rows in enumerate(FEED):
         _write_feed_file(spark, os.path.join(run_dir, "feed"), i, rows)
+        if files_per_batch is None:
+            scan_streams.start_status_stream(spark, _feed_glob(run_dir), table, root, ckpt).awaitTermination()
+            assert scan_streams.current_status(spark, table).count() == min(i + 1, 2)
+            _drop_last_commit(ckpt)
     scan_streams.start_status_stream(
-        spark, _feed_glob(run_dir), log, ckpt, max_files_per_trigger=1, compact_every=1
+        spark, _feed_glob(run_dir), table, root, ckpt, max_files_per_trigger=files_per_batch
     ).awaitTermination()
-    assert os.path.isdir(log + "__snapshots")
-    got = {r.package_id: (r.status, r.city, r.event_id) for r in scan_streams.current_status(spark, log).collect()}
+    got = {r.package_id: (r.status, r.city, r.event_id) for r in scan_streams.current_status(spark, table).collect()}
     assert got == {"P1": ("Delivered", "C", 4), "P2": ("Delayed", None, 6)}
 
 
 def test_running_counts_count_copies_once(spark, run_dir):
+    root, ckpt, hourly_ckpt = (os.path.join(run_dir, x) for x in ("versions", "ckpt", "hourly_ckpt"))
+    table, hourly_table = _table(), _table()
     for i, rows in enumerate(FEED):
         _write_feed_file(spark, os.path.join(run_dir, "feed"), i, rows)
-    log, ckpt = os.path.join(run_dir, "delayed"), os.path.join(run_dir, "ckpt")
-    scan_streams.start_delayed_scans_by_city(spark, _feed_glob(run_dir), log, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = {r.city: (r.delayed, r.last_delayed_at) for r in scan_streams.delayed_scans_by_city(spark, log).collect()}
+        scan_streams.start_delayed_scans_by_city(spark, _feed_glob(run_dir), table, root, ckpt).awaitTermination()
+        scan_streams.start_hourly_city_scans(spark, _feed_glob(run_dir), hourly_table, root, hourly_ckpt).awaitTermination()
+        _drop_last_commit(ckpt)
+        _drop_last_commit(hourly_ckpt)
+    scan_streams.start_delayed_scans_by_city(spark, _feed_glob(run_dir), table, root, ckpt).awaitTermination()
+    got = {r.city: (r.delayed, r.last_delayed_at) for r in scan_streams.published(spark, table).collect()}
     assert got == {"B": (2, _ts(20)), None: (2, _ts(70))}
-    hlog, hckpt = os.path.join(run_dir, "hourly"), os.path.join(run_dir, "hckpt")
-    scan_streams.start_hourly_city_scans(spark, _feed_glob(run_dir), hlog, hckpt, max_files_per_trigger=1).awaitTermination()
-    hourly = {(r.window_start, r.city): (r.scans, r.delayed) for r in scan_streams.hourly_city_scans(spark, hlog).collect()}
+    scan_streams.start_hourly_city_scans(spark, _feed_glob(run_dir), hourly_table, root, hourly_ckpt).awaitTermination()
+    hourly = {(r.window_start, r.city): (r.scans, r.delayed) for r in scan_streams.published(spark, hourly_table).collect()}
     assert hourly[(_ts(5), "B")] == (1, 1) and hourly[(_ts(6), "A")] == (1, 0)
     assert sum(s for s, _ in hourly.values()) == 7
 
