@@ -55,9 +55,10 @@ def keeps_columns(stage: Stage) -> Stage:
 @keeps_columns
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  Null and empty texts don't; equal
-    rows share their verdict."""
+    rows share their verdict.  Few words alone are no fault: short texts are judged
+    by their repetition and fertility like all others."""
     measured = settle(measure_documents(docs, default_tokenizer(), keep_text=True), "measured-documents")
-    return judge_fertility(measured).where("kept").select(*docs.columns)
+    return judge_fertility(measured, min_words=1).where("kept").select(*docs.columns)
 
 
 @keeps_columns

@@ -42,6 +42,12 @@ def test_other_columns_come_back(spark, sf001, name, stage):
     assert stage(spark, docs.limit(0), sf001).count() == 0
 
 
+def test_short_texts_pass_the_quality_stage(spark, sf001):
+    rows = [(1, "A short note on a parcel.", "en", "a", 0), (2, " \n", "en", "a", 0), (3, None, "en", "a", 0), (4, "so it is " * 9, "en", "a", 0)]
+    kept = corpus_pipeline.quality_rules(spark, spark.createDataFrame(rows, SCHEMA), sf001)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_every_id_of_an_item_is_reported(spark):
     words = "one two three four five six seven eight"
     docs = spark.createDataFrame([(1, f"so {words} indeed"), (2, "nothing here")], "doc_id long, text string")
