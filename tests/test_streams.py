@@ -131,6 +131,21 @@ def test_upload_stream_loads_each_file_once(spark, run_dir):
                         ("uploads/day1.csv", 3, "bad_number")]
 
 
+def test_many_small_uploads_share_batches_by_volume(spark, run_dir):
+    root = os.path.join(run_dir, "landing")
+    os.makedirs(root)
+    loaded, quarantine, ckpt = (os.path.join(run_dir, x) for x in ("loaded", "quarantine", "ckpt"))
+    # Made-up upload files for the test, all of one size.
+    for i in range(40):
+        with open(os.path.join(root, f"u{i:02d}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"{HEADER}\nPKG-{i:02d},A,B,EU_WEST,Delayed,1.0,10.0\n")
+    size = os.path.getsize(os.path.join(root, "u00.csv"))
+    upload_stream.start_upload_ingest(spark, root, loaded, quarantine, ckpt, max_bytes_per_trigger=20 * size).awaitTermination()
+    assert len([f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()]) == 2
+    got = sorted((r.file_name, r.line_no, r.package_id) for r in upload_stream.loaded_uploads(spark, loaded).collect())
+    assert got == [(f"u{i:02d}.csv", 2, f"PKG-{i:02d}") for i in range(40)]
+
+
 def test_batch_upsert_of_current_status(spark, run_dir):
     from cargolake.plans.scan_jobs import upsert_current_status
 
