@@ -14,6 +14,8 @@ from cargolake.operators.joins import bounded_broadcast
 from cargolake.streaming.scan_streams import read_scan_feed, start, use_rocksdb
 
 BILLED, SET_ASIDE = "billed", "set_aside"
+# A batch with more parcels than this writes each of its days by several tasks.
+ROWS_PER_TASK = 1_000_000
 BILLING_SCHEMA = """package_id string, billed_at timestamp, region string, base_rate double, fuel_surcharge double,
 total_invoice double, reason string, batch_id long, outcome string, billed_date date"""
 
@@ -37,23 +39,30 @@ def start_delivery_invoices(
     among the earlier batches of its billing day, and left out if it is there.
     Each batch is a folder of ``billing_table`` that a repeated batch replaces as
     a whole; parcels that can't be invoiced are set aside there with a reason.
+    Rows are gathered by billing day before they are written, so the number of
+    files grows with days and rows, not with tasks.
     """
     use_rocksdb(spark)
 
     def bill(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         changed = changed.withColumn("billed_date", F.to_date("billed_at")).persist()
+        earlier = billing_rows(session, billing_table).where(F.col("batch_id") < batch_id)
+        # Parcels with further scans are few: they go to the earlier rows, not those to them.
+        rescanned = bounded_broadcast(changed.where("scans > 1").select("package_id", "billed_date"))
+        again = earlier.join(rescanned, ["package_id", "billed_date"], "left_semi").select("package_id").persist()
         try:
-            earlier = billing_rows(session, billing_table).where(F.col("batch_id") < batch_id)
-            again = changed.where("scans > 1").join(earlier, ["package_id", "billed_date"], "left_semi")
-            fresh = changed.join(again.select("package_id"), "package_id", "left_anti")
+            fresh = changed.join(bounded_broadcast(again), "package_id", "left_anti")
             own = bounded_broadcast(fresh.select("package_id"))
             invoices = bill_deliveries(fresh, read_shipments().join(own, "package_id", "left_semi"), read_rate_updates())
             outcome = F.when(F.col("reason").isNull(), BILLED).otherwise(SET_ASIDE)
             dated = invoices.withColumn("outcome", outcome).withColumn("billed_date", F.to_date("billed_at"))
-            dated.write.mode("overwrite").partitionBy("outcome", "billed_date").parquet(f"{billing_table}/batch_id={batch_id}")
+            slot = F.pmod(F.xxhash64("package_id"), F.lit(1 + changed.count() // ROWS_PER_TASK))
+            by_date = dated.repartition("billed_date", slot)
+            by_date.write.mode("overwrite").partitionBy("outcome", "billed_date").parquet(f"{billing_table}/batch_id={batch_id}")
         finally:
             changed.unpersist()
+            again.unpersist()
 
     delivered = (
         read_scan_feed(spark, feed_folder, max_files_per_trigger)

@@ -74,6 +74,20 @@ def test_corrections_lead_to_todays_rates(spark):
     assert {p: r.correction for p, r in notes.items()} == {"P1": 0.5, "P5": 0.5}  # P8 was billed at the final rate
 
 
+def test_a_batch_of_invoices_is_a_file_a_day(spark, scratch_dir):
+    folder, parcels = f"{scratch_dir}/invoice-files", [f"P{i}" for i in range(60)]
+    rows = [scan(i, p, 1.5 + i % 2) for i, p in enumerate(parcels)]  # made-up deliveries on two days
+    spark.createDataFrame(rows, PARCEL_EVENTS).coalesce(1).write.parquet(f"{folder}/feed")
+    shipments = spark.createDataFrame([shipment(p) for p in parcels], SHIPMENT_HISTORY)
+    updates = spark.createDataFrame(UPDATES[:1], FUEL_RATE_UPDATES)
+    invoice_stream.start_delivery_invoices(
+        spark, f"{folder}/feed", lambda: shipments, lambda: updates, f"{folder}/billing", f"{folder}/progress"
+    ).awaitTermination()
+    invoices = invoice_stream.delivery_invoices(spark, f"{folder}/billing")
+    assert sorted(r.package_id for r in invoices.collect()) == sorted(parcels)
+    assert len(invoices.inputFiles()) == 2
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 5])
 def test_stream_bills_once_across_stops_and_late_rates(spark, scratch_dir, files_per_batch):
     folder = f"{scratch_dir}/invoices-{files_per_batch}"
