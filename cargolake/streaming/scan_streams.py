@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolake.functions.columns import DELAYED
+from cargolake.operators.joins import bounded_broadcast
 from cargolake.plans.scan_jobs import upsert_current_status
 from cargolake.schemas import PARCEL_EVENTS
 from cargolake.session import apply_runtime_defaults
@@ -59,6 +60,25 @@ def _first_copies(batch: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_ids(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The event_ids that a micro-batch holds several times or that are among
+    those ``seen`` before (``stored``)."""
+    ids = batch.select("event_id", F.lit(1).alias("copies"), F.lit(False).alias("stored"))
+    if seen is not None:
+        ids = ids.union(seen.select("event_id", F.lit(0), F.lit(True)))
+    counts = ids.groupBy("event_id").agg(F.sum("copies").alias("copies"), F.max("stored").alias("stored"))
+    return counts.where((F.col("copies") > 1) | (F.col("stored") & (F.col("copies") > 0))).select("event_id", "stored")
+
+
+def new_scans(batch: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """The scans of a micro-batch that are not stored yet, each as it first
+    arrived.  Only copies are grouped; all other rows stay where they are."""
+    single = batch.join(bounded_broadcast(redelivered.select("event_id")), "event_id", "left_anti")
+    several = bounded_broadcast(redelivered.where(~F.col("stored")).select("event_id"))
+    firsts = _first_copies(batch.join(several, "event_id", "left_semi"))
+    return single.withColumn("event_date", F.to_date("event_time")).unionByName(firsts)
+
+
 def start_event_ingest(
     spark: SparkSession,
     feed_folder: str,
@@ -71,30 +91,30 @@ def start_event_ingest(
 
     Per micro-batch: keep the earliest copy of each event_id, drop event_ids
     the table already holds, and append the rest.  The table is partitioned
-    by scan date and copies of a scan share its event_time, so the anti join
-    reads (and lists) only the date folders present in the batch.  A batch
-    replayed after a failure finds whatever it already appended and adds
-    only what is missing, so no scan is lost or stored twice.
+    by scan date and copies of a scan share its event_time, so only the date
+    folders present in the batch are listed and read.  A batch replayed after
+    a failure finds whatever it already appended and adds only what is
+    missing, so no scan is lost or stored twice.
+
+    Redelivered scans are few.  They are found by comparing ids alone, so whole
+    rows move once, to be written with others of their date.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_copies(batch).persist()
+        # The scan dates of one micro-batch are a short list; naming them
+        # keeps listing and reading to those date folders.
+        dates = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
+        folders = [f"{events_table}/event_date={d.isoformat()}" for d in dates if d is not None]
+        folders = [f for f in folders if path_exists(spark, f)]
+        seen = spark.read.option("basePath", events_table).parquet(*folders).select("event_id") if folders else None
+        redelivered = redelivered_ids(batch, seen).persist()
         try:
-            # The scan dates of one micro-batch are a short list; naming them
-            # keeps listing and reading to those date folders.
-            dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-            folders = [f"{events_table}/event_date={d.isoformat()}" for d in dates if d is not None]
-            folders = [f for f in folders if path_exists(spark, f)]
-            fresh = firsts
-            if folders:
-                seen = spark.read.option("basePath", events_table).parquet(*folders).select("event_date", "event_id")
-                fresh = firsts.join(seen, ["event_date", "event_id"], "left_anti")
             # Gathered by date, a batch adds few files to each date folder; busy
             # dates are split where adaptive execution is on.
-            by_date = fresh.hint("rebalance", F.col("event_date"))
+            by_date = new_scans(batch, redelivered).hint("rebalance", F.col("event_date"))
             by_date.write.mode("append").partitionBy("event_date").parquet(events_table)
         finally:
-            firsts.unpersist()
+            redelivered.unpersist()
 
     feed = read_scan_feed(spark, feed_folder, max_files_per_trigger)
     return start(feed.writeStream.foreachBatch(ingest), checkpoint, available_now)

@@ -66,6 +66,16 @@ def test_event_ingest_keeps_each_scan_once_across_restarts(spark, run_dir):
     assert got[3].received_at == _ts(6.2)
 
 
+def test_only_redelivered_scans_are_grouped(spark):
+    rows = [(e, p, s, c, _ts(t), _ts(r), "SCN-1", None) for e, p, s, c, t, r in FEED[0] + FEED[1]]
+    batch = spark.createDataFrame(rows, PARCEL_EVENTS)
+    seen = spark.createDataFrame([(3,), (9,)], "event_id long")
+    redelivered = scan_streams.redelivered_ids(batch, seen)
+    assert {r.event_id: r.stored for r in redelivered.collect()} == {2: False, 3: True}
+    new = sorted((r.event_id, r.received_at, str(r.event_date)) for r in scan_streams.new_scans(batch, redelivered).collect())
+    assert new == [(1, _ts(0.1), "2026-03-01"), (2, _ts(5.1), "2026-03-01"), (4, _ts(30.5), "2026-03-02")]
+
+
 def _table() -> str:
     return f"shipping.stream_{uuid.uuid4().hex[:8]}"
 
