@@ -147,6 +147,30 @@ def hub_importance(legs: DataFrame, damping: float = 0.85, tolerance: float = 1e
     return cities.join(after if n else visits, "city").select("city", importance.alias("importance"), "legs_in", "legs_out")
 
 
+def city_stops(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """Scans in known cities, dealt out by parcel: (package_id, city, at)."""
+    names = known_names(events.select("city", F.col("city").alias("known")).distinct(), ["known"], cities)
+    names = bounded_broadcast(names.where(F.col("known").isNotNull()).checkpoint())
+    at = F.struct("event_time", "event_id").alias("at")
+    stops = distinct_scans(events).join(names, "city").select("package_id", F.col("known").alias("city"), at)
+    # With a given number, adaptive execution keeps the partitions as they are, and joins can build on them.
+    return stops.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "package_id")
+
+
+def _one_city_longer(follows: DataFrame, stops: DataFrame, known_routes: DataFrame) -> DataFrame:
+    """Where parcels first complete the routes that prolong a known one by a city
+    and end in another known one: (package_id, route, done)."""
+    tail = F.concat(F.slice("route", 2, F.size("route")), F.array("city"))
+    return (
+        follows.join(known_routes, "route", "left_semi")
+        .join(stops, "package_id")
+        .where((F.col("at") > F.col("done")) & (F.col("city") != F.element_at("route", -1)))
+        .join(known_routes.withColumnRenamed("route", "shorter"), tail == F.col("shorter"), "left_semi")
+        .groupBy("package_id", F.concat("route", F.array("city")).alias("route"))
+        .agg(F.min("at").alias("done"))
+    )
+
+
 def frequent_routes(events: DataFrame, cities: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """Chains of cities that many parcels pass in this order, other stops
     between them or not: (route, parcels, share).
@@ -156,34 +180,32 @@ def frequent_routes(events: DataFrame, cities: DataFrame, min_share: float = 0.0
     later comes after that one too.  A longer route is tried only if leaving out
     its first city gives a frequent one.  Every step moves rows, never a
     parcel's whole list of scans.
+
+    Scans are dealt out by parcel once and stay where they are: each step joins
+    and groups within a parcel, so only the counts per route move again.
     """
     total = events.select("package_id").distinct().count()
     needed = max(2, _least_count(min_share, total))
-    at = F.struct("event_time", "event_id").alias("at")
-    stops = known_names(distinct_scans(events), ["city"], cities).where(F.col("city").isNotNull()).select("package_id", "city", at)
-    stops = stops.checkpoint()
+    stops = city_stops(events, cities).persist()
 
     def frequent(follows: DataFrame) -> DataFrame:
         counts = follows.groupBy("route").agg(F.count(F.lit(1)).alias("parcels"))
         return counts.where(F.col("parcels") >= needed).checkpoint()
 
-    follows = stops.groupBy("package_id", F.array("city").alias("route")).agg(F.min("at").alias("done"))
-    known = frequent(follows)
-    found = known.limit(0)
-    while not known.isEmpty():
-        known_routes = bounded_broadcast(known.select("route"))
-        tail = F.concat(F.slice("route", 2, F.size("route")), F.array("city"))
-        follows = (
-            follows.join(known_routes, "route", "left_semi")
-            .join(stops, "package_id")
-            .where((F.col("at") > F.col("done")) & (F.col("city") != F.element_at("route", -1)))
-            .join(known_routes.withColumnRenamed("route", "shorter"), tail == F.col("shorter"), "left_semi")
-            .groupBy("package_id", F.concat("route", F.array("city")).alias("route"))
-            .agg(F.min("at").alias("done"))
-            .checkpoint()
-        )
+    follows = stops.groupBy("package_id", F.array("city").alias("route")).agg(F.min("at").alias("done")).persist()
+    try:
         known = frequent(follows)
-        found = found.union(known)
+        found = known.limit(0)
+        while not known.isEmpty():
+            known_routes = bounded_broadcast(known.select("route"))
+            longer = _one_city_longer(follows, stops, known_routes).persist()
+            known = frequent(longer)
+            follows.unpersist()
+            follows = longer
+            found = found.union(known)
+    finally:
+        follows.unpersist()
+        stops.unpersist()
     return found.withColumn("share", F.col("parcels") / F.lit(float(max(total, 1))))
 
 

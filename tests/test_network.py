@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -91,6 +92,26 @@ def test_frequent_routes_match_counting(spark):
     assert network.frequent_routes(events.limit(0), cities).count() == 0
 
 
+def test_longer_routes_are_found_without_moving_scans(spark):
+    cities = spark.createDataFrame([("Lund",), ("Brno",)], "city string")
+    events = scans(spark, [(1, "P1", "Lund", 0), (2, "P1", "Brno", 1), (3, "P2", "Brno", 2)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        stops = network.city_stops(events, cities).persist()
+        follows = stops.groupBy("package_id", F.array("city").alias("route")).agg(F.min("at").alias("done")).persist()
+        routes = F.broadcast(follows.select("route").distinct().checkpoint())
+        longer = network._one_city_longer(follows, stops, routes)
+        assert [(r.package_id, r.route) for r in longer.collect()] == [("P1", ["Lund", "Brno"])]
+        plan = longer._jdf.queryExecution().executedPlan().toString()
+        # Shuffles that took place stand below their stage; the only one by parcel is that of city_stops.
+        shuffles = re.findall(r"ShuffleQueryStage \d+\n[ :+-]*Exchange hashpartitioning\(package_id[^)]*\), (\w+)", plan)
+        assert set(shuffles) == {"REPARTITION_BY_NUM"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.catalog.clearCache()
+
+
 def test_planted_silence_is_found_and_steady_hours_are_not(spark):
     weeks, gap = 7, range(6 * 168 + 30, 6 * 168 + 42)
     rows = [(2 * h + i, "P", city, h) for h in range(weeks * 168) for i, city in enumerate(["Lund", "Brno"]) if city == "Brno" or h not in gap]
